@@ -1,0 +1,15 @@
+"""Reference SQL for jobs whose result SQL can state, run by the tests on
+DuckDB over the stored tables (registered as views under their names)."""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    """Job name -> SQL text, from the ``.sql`` files in this folder."""
+    out = {}
+    for entry in resources.files(__name__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[:-4]] = entry.read_text(encoding="utf-8")
+    return dict(sorted(out.items()))
