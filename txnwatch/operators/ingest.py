@@ -27,7 +27,7 @@ ARRIVAL_ORDER = ("broker_time", "topic_partition", "msg_offset")
 TX = config.TX_COLUMNS
 
 
-def decode(messages: DataFrame) -> DataFrame:
+def decode(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode each message: position columns, ``raw`` text, ``is_object``,
     ``event_time_text``, ``event_time`` and the six other payload fields.
 
@@ -40,7 +40,7 @@ def decode(messages: DataFrame) -> DataFrame:
     """
     raw = F.col("value").cast("string")
     payload = F.from_json(raw, schemas.PAYLOAD_WITH_CORRUPT, {"columnNameOfCorruptRecord": schemas.CORRUPT_FIELD})
-    df = messages.select(*POSITION, raw.alias("raw"), payload.alias("p"))
+    df = messages.select(*POSITION, *keep, raw.alias("raw"), payload.alias("p"))
     corrupt = F.col("p").getField(schemas.CORRUPT_FIELD)
     is_object = F.col("p").isNotNull() & (corrupt.isNull() | F.json_object_keys("raw").isNotNull())
     df = df.withColumn("is_object", F.coalesce(is_object, F.lit(False)))
@@ -50,6 +50,7 @@ def decode(messages: DataFrame) -> DataFrame:
 
     return df.select(
         *POSITION,
+        *keep,
         "raw",
         "is_object",
         field("event_time").alias("event_time_text"),
