@@ -9,8 +9,9 @@ processing-time trigger.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txnwatch import config, schemas
 from txnwatch.plans import common
@@ -21,6 +22,33 @@ LATE_ROWS = "topic_partition INT, msg_offset BIGINT, broker_time TIMESTAMP, txn_
 REJECTS = "topic_partition INT, msg_offset BIGINT, broker_time TIMESTAMP, reason STRING, raw STRING"
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """State-store partitions for a new stream: one per core of the cluster.
+
+    Fixed when a query first starts (it is recorded in the checkpoint); every
+    micro-batch runs one task per state partition, so it should match the
+    cluster, not a batch job's shuffle setting.
+    """
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
+def _stream_job(job):
+    """Run a stream job with state partitions sized for the cluster, restoring
+    the session's shuffle setting afterwards."""
+
+    @functools.wraps(job)
+    def run(spark: SparkSession, data_dir: str, *args, **kwargs) -> DataFrame:
+        key = "spark.sql.shuffle.partitions"
+        before = spark.conf.get(key)
+        spark.conf.set(key, str(state_partitions(spark)))
+        try:
+            return job(spark, data_dir, *args, **kwargs)
+        finally:
+            spark.conf.set(key, before)
+
+    return run
+
+
 def _landed(spark: SparkSession, data_dir: str, job: str, span_seconds: int) -> tuple[str, callable]:
     out = run_dir(spark, job)
     replay.land(common.messages(spark, data_dir), f"{out}/topic", span_seconds)
@@ -31,6 +59,7 @@ def _alerts(spark: SparkSession, out: str) -> DataFrame:
     return sinks.read_batches(spark, f"{out}/alert_sink", schemas.ALERTS)
 
 
+@_stream_job
 def stream_ingest(spark: SparkSession, data_dir: str, span_seconds: int = config.STREAM_BATCH_SPAN_SECONDS) -> DataFrame:
     """Kept transactions of the streaming ingest (watermarked dedupe)."""
     out, source = _landed(spark, data_dir, "stream-ingest", span_seconds)
@@ -38,6 +67,7 @@ def stream_ingest(spark: SparkSession, data_dir: str, span_seconds: int = config
     return spark.read.schema(schemas.TRANSACTIONS).parquet(f"{out}/st")
 
 
+@_stream_job
 def stream_dedupe_unbounded(
     spark: SparkSession, data_dir: str, span_seconds: int = config.STREAM_BATCH_SPAN_SECONDS
 ) -> DataFrame:
@@ -47,6 +77,7 @@ def stream_dedupe_unbounded(
     return spark.read.schema(schemas.TRANSACTIONS).parquet(f"{out}/st")
 
 
+@_stream_job
 def stream_high_spend(spark: SparkSession, data_dir: str, span_seconds: int = config.STREAM_BATCH_SPAN_SECONDS) -> DataFrame:
     """High-spend alerts emitted in their transaction's micro-batch."""
     out, source = _landed(spark, data_dir, "stream-high-spend", span_seconds)
@@ -56,6 +87,7 @@ def stream_high_spend(spark: SparkSession, data_dir: str, span_seconds: int = co
     return _alerts(spark, out)
 
 
+@_stream_job
 def stream_alerts(spark: SparkSession, data_dir: str, span_seconds: int = config.STREAM_BATCH_SPAN_SECONDS) -> DataFrame:
     """Both rules across micro-batches, delivered to the alert sink."""
     out, source = _landed(spark, data_dir, "stream-alerts", span_seconds)
@@ -63,6 +95,7 @@ def stream_alerts(spark: SparkSession, data_dir: str, span_seconds: int = config
     return _alerts(spark, out)
 
 
+@_stream_job
 def stream_alerts_micro_batch(
     spark: SparkSession, data_dir: str, span_seconds: int = config.STREAM_BATCH_SPAN_SECONDS
 ) -> DataFrame:
@@ -74,6 +107,7 @@ def stream_alerts_micro_batch(
     return _alerts(spark, out)
 
 
+@_stream_job
 def stream_travel_interval(
     spark: SparkSession, data_dir: str, span_seconds: int = config.STREAM_BATCH_SPAN_SECONDS
 ) -> DataFrame:
@@ -85,6 +119,7 @@ def stream_travel_interval(
     return _alerts(spark, out)
 
 
+@_stream_job
 def stream_warehouse(spark: SparkSession, data_dir: str, span_seconds: int = config.STREAM_BATCH_SPAN_SECONDS) -> DataFrame:
     """Committed content of the streaming warehouse, read through the sink's log."""
     out, source = _landed(spark, data_dir, "stream-warehouse", span_seconds)
@@ -92,6 +127,7 @@ def stream_warehouse(spark: SparkSession, data_dir: str, span_seconds: int = con
     return spark.read.schema(schemas.VALIDATED).parquet(f"{out}/validated")
 
 
+@_stream_job
 def stream_warehouse_all_fraud(
     spark: SparkSession, data_dir: str, span_seconds: int = config.STREAM_BATCH_SPAN_SECONDS
 ) -> DataFrame:
@@ -101,6 +137,7 @@ def stream_warehouse_all_fraud(
     return spark.read.schema(schemas.VALIDATED).parquet(f"{out}/validated")
 
 
+@_stream_job
 def stream_ingress_totals(
     spark: SparkSession, data_dir: str, span_seconds: int = config.STREAM_BATCH_SPAN_SECONDS
 ) -> DataFrame:
@@ -110,6 +147,7 @@ def stream_ingress_totals(
     return sinks.read_batches(spark, f"{out}/bucket_totals", schemas.BUCKET_TOTALS)
 
 
+@_stream_job
 def stream_late_rows(spark: SparkSession, data_dir: str, span_seconds: int = config.STREAM_BATCH_SPAN_SECONDS) -> DataFrame:
     """Rows the ingest watermark drops as late, kept in a side table."""
     out, source = _landed(spark, data_dir, "stream-late", span_seconds)
@@ -119,6 +157,7 @@ def stream_late_rows(spark: SparkSession, data_dir: str, span_seconds: int = con
     return sinks.read_batches(spark, f"{out}/late_rows", _schema(spark, LATE_ROWS))
 
 
+@_stream_job
 def stream_rejects(spark: SparkSession, data_dir: str, span_seconds: int = config.STREAM_BATCH_SPAN_SECONDS) -> DataFrame:
     """Dead letters of the stream: unparseable or clock-skewed messages."""
     out, source = _landed(spark, data_dir, "stream-rejects", span_seconds)
@@ -126,6 +165,7 @@ def stream_rejects(spark: SparkSession, data_dir: str, span_seconds: int = confi
     return sinks.read_batches(spark, f"{out}/rejects", _schema(spark, REJECTS))
 
 
+@_stream_job
 def stream_resume(spark: SparkSession, data_dir: str, span_seconds: int = config.STREAM_BATCH_SPAN_SECONDS) -> DataFrame:
     """The alert stream run over the first half of the topic, stopped, then
     restarted from its checkpoint over the whole topic; the alerts of both runs."""
@@ -147,6 +187,7 @@ def stream_resume(spark: SparkSession, data_dir: str, span_seconds: int = config
     return _alerts(spark, out)
 
 
+@_stream_job
 def stream_monitor(spark: SparkSession, data_dir: str, span_seconds: int = config.STREAM_BATCH_SPAN_SECONDS) -> DataFrame:
     """The whole streaming job: one topic feeding alerts, warehouse, 6-hour totals
     and rejects, each query with its own checkpoint; returns the alert output."""
@@ -168,5 +209,3 @@ def _schema(spark: SparkSession, ddl: str):
 
     return _parse_datatype_string(ddl)
 
-
-__all__ = ["F"]

@@ -88,8 +88,18 @@ def land(
     return _flatten(spark, staging, folder)
 
 
+def _local_path(path: str) -> str | None:
+    """The OS path of a local-file-system location, else None."""
+    if path.startswith("file:"):
+        return path[len("file:"):].replace("///", "/", 1) if path.startswith("file:///") else path[len("file:"):]
+    return path if "://" not in path else None
+
+
 def _flatten(spark: SparkSession, staging: str, folder: str) -> list[str]:
     """Move each span's one file to ``folder/<span>.parquet`` with rising modification times."""
+    local_stage, local_folder = _local_path(staging), _local_path(folder)
+    if local_stage is not None and local_folder is not None:
+        return _flatten_local(local_stage, local_folder)
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     stage_path = jvm.org.apache.hadoop.fs.Path(staging)
@@ -110,8 +120,41 @@ def _flatten(spark: SparkSession, staging: str, folder: str) -> list[str]:
     return out
 
 
+def _flatten_local(staging: str, folder: str) -> list[str]:
+    """``_flatten`` on a local file system, with plain OS calls (one per file)."""
+    import glob
+    import os
+    import shutil
+
+    found = sorted(
+        (int(os.path.basename(os.path.dirname(p)).split("=", 1)[1]), p)
+        for p in glob.glob(os.path.join(staging, "span=*", "part-*"))
+    )
+    os.makedirs(folder, exist_ok=True)
+    base = datetime.now(timezone.utc).timestamp() - len(found) - 60
+    out = []
+    for i, (span, p) in enumerate(found):
+        target = os.path.join(folder, f"{span:012d}.parquet")
+        os.rename(p, target)
+        os.utime(target, (base + i, base + i))
+        out.append(target)
+    shutil.rmtree(staging)
+    return out
+
+
 def move_files(spark: SparkSession, files: list[str], folder: str) -> None:
     """Move landed files (keeping their times) into the folder a stream reads."""
+    if _local_path(folder) is not None and all(_local_path(f) is not None for f in files):
+        import os
+
+        os.makedirs(_local_path(folder), exist_ok=True)
+        for f in files:
+            src = _local_path(f)
+            st = os.stat(src)
+            dst = os.path.join(_local_path(folder), os.path.basename(src))
+            os.rename(src, dst)
+            os.utime(dst, (st.st_atime, st.st_mtime))
+        return
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     for f in files:
