@@ -51,14 +51,33 @@ def sf001() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(sf001):
+def duck_over(folder: str):
+    """A DuckDB connection with the stored tables of ``folder`` as views."""
     import duckdb
 
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck(sf001):
+    con = duck_over(sf001)
+    yield con
+    con.close()
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd_dir):
+    con = duck_over(odd_dir)
     yield con
     con.close()
 

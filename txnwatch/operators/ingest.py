@@ -40,7 +40,10 @@ def decode(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     raw = F.col("value").cast("string")
     payload = F.from_json(raw, schemas.PAYLOAD_WITH_CORRUPT, {"columnNameOfCorruptRecord": schemas.CORRUPT_FIELD})
-    df = messages.select(*POSITION, *keep, raw.alias("raw"), payload.alias("p"))
+    # The parse sits in a one-row generator: the optimizer cannot push a later
+    # filter on the parsed fields beneath it, which would parse each value twice.
+    parsed = F.inline(F.array(F.struct(raw.alias("raw"), payload.alias("p"))))
+    df = messages.select(*POSITION, *keep, parsed)
     corrupt = F.col("p").getField(schemas.CORRUPT_FIELD)
     is_object = F.col("p").isNotNull() & (corrupt.isNull() | F.json_object_keys("raw").isNotNull())
     df = df.withColumn("is_object", F.coalesce(is_object, F.lit(False)))
@@ -135,14 +138,20 @@ def late(
     parsed: DataFrame,
     delay_seconds: int = config.WATERMARK_DELAY_SECONDS,
     skew_limit_seconds: int = config.SKEW_LIMIT_SECONDS,
+    stage_dir: str | None = None,
 ) -> DataFrame:
     """Rows an event-time watermark of ``delay`` would drop, in arrival order.
 
     A row is late when its event time is more than ``delay`` behind the
     largest event time of all rows that arrived before it. Future-dated rows
-    neither count nor move the maximum.
+    neither count nor move the maximum. The running maximum reads its input
+    twice; with ``stage_dir`` the five columns it needs are written there once,
+    so the raw messages are parsed once.
     """
     kept = not_future_dated(parsed, skew_limit_seconds).select(*POSITION, "txn_id", "event_time")
+    if stage_dir is not None:
+        kept.write.mode("errorifexists").parquet(stage_dir)
+        kept = parsed.sparkSession.read.schema(kept.schema).parquet(stage_dir)
     with_max = prior_max(kept, "event_time", "broker_time", ("topic_partition", "msg_offset"), out="seen_max")
     behind = seconds_between("seen_max", "event_time")
     return (

@@ -151,32 +151,23 @@ def travel_interval(tx: DataFrame, gap_seconds: int = config.TRAVEL_WINDOW_SECON
     neighbours, then joined to the rows on (user, bucket).
     """
     s = _bucket_summaries(tx, gap_seconds)
-    step = gap_seconds
-    same = s.select("user_id", "window_start", "c_min", "c_max")
-    from_prev = s.select(
-        "user_id",
-        _shift("window_start", step).alias("window_start"),
-        "last1_c",
-        "last1_t",
-        "last2_c",
-        "last2_t",
-    )
-    from_next = s.select(
-        "user_id",
-        _shift("window_start", -step).alias("window_start"),
-        "first1_c",
-        "first1_t",
-        "first2_c",
-        "first2_t",
-    )
-    neighbourhood = (
-        same.unionByName(from_prev, allowMissingColumns=True)
-        .unionByName(from_next, allowMissingColumns=True)
-        .groupBy("user_id", "window_start")
-        .agg(*[F.max(c).alias(c) for c in (
-            "c_min", "c_max", "last1_c", "last1_t", "last2_c", "last2_t",
-            "first1_c", "first1_t", "first2_c", "first2_t",
-        )])
+    cols = ("c_min", "c_max", "last1_c", "last1_t", "last2_c", "last2_t", "first1_c", "first1_t", "first2_c", "first2_t")
+    roles = {
+        0: ("c_min", "c_max"),
+        gap_seconds: ("last1_c", "last1_t", "last2_c", "last2_t"),
+        -gap_seconds: ("first1_c", "first1_t", "first2_c", "first2_t"),
+    }
+
+    def role(shift: int, keep: tuple) -> F.Column:
+        return F.struct(
+            _shift("window_start", shift).alias("window_start"),
+            *[(F.col(c) if c in keep else F.lit(None).cast(s.schema[c].dataType)).alias(c) for c in cols],
+        )
+
+    # Each summary goes to its own bucket and its two neighbours in one pass.
+    sent = s.select("user_id", F.explode(F.array(*[role(k, v) for k, v in roles.items()])).alias("r"))
+    neighbourhood = sent.groupBy("user_id", F.col("r.window_start").alias("window_start")).agg(
+        *[F.max(f"r.{c}").alias(c) for c in cols]
     )
     rows = tx.where(F.col("user_id").isNotNull() & F.col("country").isNotNull()).withColumn(
         "window_start", bucket_start("event_time", gap_seconds)

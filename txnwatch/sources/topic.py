@@ -15,9 +15,21 @@ from txnwatch.sources.tables import read_table
 MESSAGE_COLUMNS = ("topic_partition", "msg_offset", "broker_time", "value")
 
 
-def read_stored_topic(spark: SparkSession, data_dir: str, table: str = "txn_messages") -> DataFrame:
-    """A topic kept as a table (one row per delivered message)."""
-    return read_table(spark, data_dir, table, schemas.MESSAGES)
+def read_stored_topic(
+    spark: SparkSession, data_dir: str, table: str = "txn_messages", min_partitions: int | None = None
+) -> DataFrame:
+    """A topic kept as a table (one row per delivered message).
+
+    Parsing JSON is the costly step, and a small copy held in one or two files
+    would parse on one or two cores; such an input is spread over
+    ``min_partitions`` (default: the cluster's cores) first. Large inputs
+    already split into at least that many partitions and are read as they are.
+    """
+    df = read_table(spark, data_dir, table, schemas.MESSAGES)
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < wanted:
+        df = df.repartition(wanted)
+    return df
 
 
 def _kafka_columns(df: DataFrame) -> DataFrame:
@@ -62,8 +74,12 @@ def read_kafka_stream(spark: SparkSession, servers: str, topic: str, **options:
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per topic position; a message landed twice counts once."""
-    return messages.dropDuplicates(["topic_partition", "msg_offset"])
+    """One row per topic position; a message landed twice counts once.
+
+    Copies of a message are identical rows, so a keys-only ``distinct`` (hash
+    aggregation, combined map-side) gives one row per position.
+    """
+    return messages.distinct()
 
 
 def peek(messages: DataFrame, n: int = 5) -> DataFrame:

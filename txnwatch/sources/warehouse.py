@@ -14,19 +14,18 @@ def write_warehouse(rows: DataFrame, path: str, mode: str = "overwrite") -> None
 
     ``overwrite`` replaces only the partitions present in ``rows`` (dynamic
     partition overwrite), so a rerun replaces its output instead of adding to
-    it. Rows are rebalanced on (date, hour) first: few, large files per
+    it; a new warehouse is written directly, without the overwrite staging. Rows are rebalanced on (date, hour) first: few, large files per
     partition, with adaptive execution splitting a busy hour over several tasks.
     Timestamps are written as TIMESTAMP_MICROS so readers can push filters.
     """
     spark = rows.sparkSession
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    (
-        rows.hint("rebalance", "date", "hour")
-        .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date", "hour")
-        .parquet(path)
-    )
+    if mode == "overwrite" and not path_exists(spark, path):
+        mode = "errorifexists"
+    writer = rows.hint("rebalance", "date", "hour").write.mode(mode)
+    if mode == "overwrite":
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("date", "hour").parquet(path)
 
 
 def read_warehouse(spark: SparkSession, path: str) -> DataFrame:
