@@ -10,6 +10,7 @@ processing-time trigger.
 from __future__ import annotations
 
 import functools
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,29 +23,49 @@ LATE_ROWS = "topic_partition INT, msg_offset BIGINT, broker_time TIMESTAMP, txn_
 REJECTS = "topic_partition INT, msg_offset BIGINT, broker_time TIMESTAMP, reason STRING, raw STRING"
 
 
-def state_partitions(spark: SparkSession) -> int:
-    """State-store partitions for a new stream: one per core of the cluster.
+ROWS_PER_STATE_PARTITION = 50_000
+ROCKSDB_FROM_ROWS_PER_BATCH = 1_000_000
 
-    Fixed when a query first starts (it is recorded in the checkpoint); every
-    micro-batch runs one task per state partition, so it should match the
-    cluster, not a batch job's shuffle setting.
+
+def stream_settings(spark: SparkSession, rows_per_batch: float) -> dict[str, str]:
+    """State settings for a new stream, fixed in its checkpoint at first start.
+
+    Every micro-batch runs one task per state partition, so the count follows
+    the rows a batch carries (one partition per 50,000 rows, at most one per
+    core). Large batches keep their dedupe and window state in RocksDB, off
+    the JVM heap.
     """
-    return max(1, spark.sparkContext.defaultParallelism)
+    cores = max(1, spark.sparkContext.defaultParallelism)
+    parts = max(1, min(cores, math.ceil(rows_per_batch / ROWS_PER_STATE_PARTITION)))
+    settings = {"spark.sql.shuffle.partitions": str(parts)}
+    if rows_per_batch >= ROCKSDB_FROM_ROWS_PER_BATCH:
+        settings["spark.sql.streaming.stateStore.providerClass"] = (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        )
+    return settings
 
 
 def _stream_job(job):
-    """Run a stream job with state partitions sized for the cluster, restoring
-    the session's shuffle setting afterwards."""
+    """Run a stream job with state sized for its topic, restoring the
+    session's settings afterwards."""
 
     @functools.wraps(job)
     def run(spark: SparkSession, data_dir: str, *args, **kwargs) -> DataFrame:
-        key = "spark.sql.shuffle.partitions"
-        before = spark.conf.get(key)
-        spark.conf.set(key, str(state_partitions(spark)))
+        span = kwargs.get("span_seconds", config.STREAM_BATCH_SPAN_SECONDS)
+        messages = common.messages(spark, data_dir)
+        lo, hi = replay.span_bounds(messages, span)
+        settings = stream_settings(spark, messages.count() / max(1, hi - lo + 1))
+        before = {k: spark.conf.get(k, None) for k in settings}
+        for k, v in settings.items():
+            spark.conf.set(k, v)
         try:
             return job(spark, data_dir, *args, **kwargs)
         finally:
-            spark.conf.set(key, before)
+            for k, v in before.items():
+                if v is None:
+                    spark.conf.unset(k)
+                else:
+                    spark.conf.set(k, v)
 
     return run
 
