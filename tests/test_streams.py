@@ -35,8 +35,8 @@ def test_unbounded_dedupe(spark, landed):
 
 def test_travel_across_batches(spark, landed):
     out, source = landed
-    outputs.await_all([outputs.alerts(source, f"{out}/alerts", f"{out}/rejects", f"{out}/ck/alerts")])
-    got = sinks.read_batches(spark, f"{out}/alerts", schemas.ALERTS)
+    outputs.await_all([outputs.alerts(source, f"{out}/alerts", f"{out}/ck/alerts")])
+    got = sinks.read_alert_sink(spark, f"{out}/alerts")
     assert sorted((r.txn_id, r.fraud_type) for r in got.collect()) == [
         ("a", "IMPOSSIBLE_TRAVEL"),
         ("b", "IMPOSSIBLE_TRAVEL"),
@@ -45,14 +45,14 @@ def test_travel_across_batches(spark, landed):
 
 def test_travel_inside_micro_batches_misses_split_pair(spark, landed):
     out, source = landed
-    outputs.await_all([outputs.micro_batch_alerts(source, f"{out}/mb", f"{out}/mbr", f"{out}/ck/mb")])
-    assert sinks.read_batches(spark, f"{out}/mb", schemas.ALERTS).count() == 0
+    outputs.await_all([outputs.micro_batch_alerts(source, f"{out}/mb", f"{out}/ck/mb")])
+    assert sinks.read_alert_sink(spark, f"{out}/mb").count() == 0
 
 
 def test_travel_interval_across_batches(spark, landed):
     out, source = landed
-    outputs.await_all([outputs.travel_interval_alerts(source, f"{out}/ti", f"{out}/tir", f"{out}/ck/ti")])
-    assert txns(sinks.read_batches(spark, f"{out}/ti", schemas.ALERTS)) == ["a", "b"]
+    outputs.await_all([outputs.travel_interval_alerts(source, f"{out}/ti", f"{out}/ck/ti")])
+    assert txns(sinks.read_alert_sink(spark, f"{out}/ti")) == ["a", "b"]
 
 
 def test_totals_close_every_bucket_at_end_of_input(spark, landed):

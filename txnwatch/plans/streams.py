@@ -77,7 +77,7 @@ def _landed(spark: SparkSession, data_dir: str, job: str, span_seconds: int) ->
 
 
 def _alerts(spark: SparkSession, out: str) -> DataFrame:
-    return sinks.read_batches(spark, f"{out}/alert_sink", schemas.ALERTS)
+    return sinks.read_alert_sink(spark, f"{out}/alert_sink")
 
 
 @_stream_job
@@ -103,7 +103,7 @@ def stream_high_spend(spark: SparkSession, data_dir: str, span_seconds: int = co
     """High-spend alerts emitted in their transaction's micro-batch."""
     out, source = _landed(spark, data_dir, "stream-high-spend", span_seconds)
     outputs.await_all(
-        [outputs.high_spend_alerts(source, f"{out}/alert_sink", f"{out}/alert_rejects", f"{out}/checkpoints/alerts")]
+        [outputs.high_spend_alerts(source, f"{out}/alert_sink", f"{out}/checkpoints/alerts")]
     )
     return _alerts(spark, out)
 
@@ -112,7 +112,7 @@ def stream_high_spend(spark: SparkSession, data_dir: str, span_seconds: int = co
 def stream_alerts(spark: SparkSession, data_dir: str, span_seconds: int = config.STREAM_BATCH_SPAN_SECONDS) -> DataFrame:
     """Both rules across micro-batches, delivered to the alert sink."""
     out, source = _landed(spark, data_dir, "stream-alerts", span_seconds)
-    outputs.await_all([outputs.alerts(source, f"{out}/alert_sink", f"{out}/alert_rejects", f"{out}/checkpoints/alerts")])
+    outputs.await_all([outputs.alerts(source, f"{out}/alert_sink", f"{out}/checkpoints/alerts")])
     return _alerts(spark, out)
 
 
@@ -123,7 +123,7 @@ def stream_alerts_micro_batch(
     """Both rules inside each micro-batch only (pairs split across batches are missed)."""
     out, source = _landed(spark, data_dir, "stream-alerts-mb", span_seconds)
     outputs.await_all(
-        [outputs.micro_batch_alerts(source, f"{out}/alert_sink", f"{out}/alert_rejects", f"{out}/checkpoints/alerts")]
+        [outputs.micro_batch_alerts(source, f"{out}/alert_sink", f"{out}/checkpoints/alerts")]
     )
     return _alerts(spark, out)
 
@@ -135,7 +135,7 @@ def stream_travel_interval(
     """Interval travel alerts across micro-batches, state bounded by the watermark."""
     out, source = _landed(spark, data_dir, "stream-travel-interval", span_seconds)
     outputs.await_all(
-        [outputs.travel_interval_alerts(source, f"{out}/alert_sink", f"{out}/alert_rejects", f"{out}/checkpoints/travel")]
+        [outputs.travel_interval_alerts(source, f"{out}/alert_sink", f"{out}/checkpoints/travel")]
     )
     return _alerts(spark, out)
 
@@ -201,10 +201,10 @@ def stream_resume(spark: SparkSession, data_dir: str, span_seconds: int = config
     def source():
         return replay.read_stream(spark, f"{out}/topic")
 
-    sink, rejects, ck = f"{out}/alert_sink", f"{out}/alert_rejects", f"{out}/checkpoints/alerts"
-    outputs.await_all([outputs.alerts(source, sink, rejects, ck)])
+    sink, ck = f"{out}/alert_sink", f"{out}/checkpoints/alerts"
+    outputs.await_all([outputs.alerts(source, sink, ck)])
     replay.move_files(spark, rest, f"{out}/topic")
-    outputs.await_all([outputs.alerts(source, sink, rejects, ck)])
+    outputs.await_all([outputs.alerts(source, sink, ck)])
     return _alerts(spark, out)
 
 
@@ -216,7 +216,7 @@ def stream_monitor(spark: SparkSession, data_dir: str, span_seconds: int = confi
     ck = f"{out}/checkpoints"
     outputs.await_all(
         [
-            outputs.alerts(source, f"{out}/alert_sink", f"{out}/alert_rejects", f"{ck}/alerts"),
+            outputs.alerts(source, f"{out}/alert_sink", f"{ck}/alerts"),
             outputs.warehouse(source, f"{out}/validated", f"{ck}/warehouse"),
             outputs.ingress_totals(source, f"{out}/bucket_totals", f"{ck}/totals"),
             outputs.rejects(source, f"{out}/rejects", f"{ck}/rejects"),

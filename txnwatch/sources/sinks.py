@@ -25,15 +25,18 @@ def append_parquet(rows: DataFrame, path: str) -> None:
     rows.write.mode("append").parquet(path)
 
 
-def append_jdbc(rows: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
+def append_jdbc(
+    rows: DataFrame, url: str, table: str, properties: dict[str, str], text_type: str = "VARCHAR(32672)"
+) -> None:
     """Append rows to a relational table (needs the database's JDBC driver).
 
-    Text columns are declared VARCHAR so pushed-down string filters work on
-    databases that compare CLOB columns poorly.
+    When Spark creates the table, text columns are declared ``text_type`` so
+    pushed-down string filters work on databases that compare CLOB columns
+    poorly. Each task writes its own batch of inserts in parallel.
     """
     (
         rows.write.mode("append")
-        .option("createTableColumnTypes", ", ".join(f"{c} VARCHAR(1024)" for c, t in rows.dtypes if t == "string"))
+        .option("createTableColumnTypes", ", ".join(f"{c} {text_type}" for c, t in rows.dtypes if t == "string"))
         .jdbc(url=url, table=table, properties=properties)
     )
 

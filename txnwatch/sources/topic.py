@@ -99,3 +99,15 @@ def peek(messages: DataFrame, n: int = 5) -> DataFrame:
         if take >= n and (distinct.count() >= n or head.count() < take):
             return distinct.orderBy("topic_partition", "msg_offset").limit(n)
         take *= 2
+
+
+def publish_kafka(encoded: DataFrame, servers: str, topic: str) -> None:
+    """Send encoded messages (a ``value`` column) to a topic without keys, so
+    the broker spreads them over partitions. Needs the Kafka connector."""
+    (
+        encoded.select(F.col("value").cast("binary").alias("value"))
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("topic", topic)
+        .save()
+    )

@@ -97,25 +97,24 @@ def travel_alert_rows(source: Source, seconds: int = config.TRAVEL_WINDOW_SECOND
     return rules.to_alert_rows(flagged.select(*TX, "fraud_type"), F.current_timestamp())
 
 
-def alerts(source: Source, sink_path: str, rejects_path: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    """Both rules across micro-batches: high spend at once, travel when its window closes."""
+def alerts(source: Source, sink_path: str, checkpoint: str, trigger=None) -> StreamingQuery:
+    """Both rules across micro-batches: high spend at once, travel when its window closes.
+
+    Writes the alert sink (accepted rows) and its rejects under ``sink_path``.
+    """
     feed = high_spend_alert_rows(st(source)).unionByName(travel_alert_rows(source))
-    return _start(feed, checkpoint, trigger, "alerts", foreach_batch=sinks.to_alert_sink(sink_path, rejects_path))
+    return _start(feed, checkpoint, trigger, "alerts", foreach_batch=sinks.to_alert_sink(sink_path))
 
 
-def high_spend_alerts(source: Source, sink_path: str, rejects_path: str, checkpoint: str, trigger=None) -> StreamingQuery:
+def high_spend_alerts(source: Source, sink_path: str, checkpoint: str, trigger=None) -> StreamingQuery:
     return _start(
-        high_spend_alert_rows(st(source)),
-        checkpoint,
-        trigger,
-        "high-spend",
-        foreach_batch=sinks.to_alert_sink(sink_path, rejects_path),
+        high_spend_alert_rows(st(source)), checkpoint, trigger, "high-spend", foreach_batch=sinks.to_alert_sink(sink_path)
     )
 
 
-def micro_batch_alerts(source: Source, sink_path: str, rejects_path: str, checkpoint: str, trigger=None) -> StreamingQuery:
+def micro_batch_alerts(source: Source, sink_path: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Both rules evaluated inside each micro-batch only, with no memory of earlier batches."""
-    deliver = sinks.to_alert_sink(sink_path, rejects_path)
+    deliver = sinks.to_alert_sink(sink_path)
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
         tx = df.select(*TX)
@@ -125,7 +124,7 @@ def micro_batch_alerts(source: Source, sink_path: str, rejects_path: str, checkp
 
 
 def travel_interval_alerts(
-    source: Source, sink_path: str, rejects_path: str, checkpoint: str, trigger=None,
+    source: Source, sink_path: str, checkpoint: str, trigger=None,
     gap_seconds: int = config.TRAVEL_WINDOW_SECONDS,
 ) -> StreamingQuery:
     """Same user, other country, within ``gap`` either way, across batches.
@@ -150,7 +149,7 @@ def travel_interval_alerts(
     )
     flagged = left.join(right, cond, "left_semi").select(*TX).withColumn("fraud_type", F.lit(config.IMPOSSIBLE_TRAVEL))
     feed = rules.to_alert_rows(flagged, F.current_timestamp())
-    return _start(feed, checkpoint, trigger, "travel-interval", foreach_batch=sinks.to_alert_sink(sink_path, rejects_path))
+    return _start(feed, checkpoint, trigger, "travel-interval", foreach_batch=sinks.to_alert_sink(sink_path))
 
 
 def warehouse(
@@ -205,38 +204,63 @@ def late_rows(
 
     Mirrors the watermark rule: in micro-batch k a row is late when its event
     time is at or below the largest event time of batches up to k-2 minus the
-    delay (millisecond precision). The running maximum per batch is kept in
-    ``state_path`` so a restarted query continues from it.
+    delay (millisecond precision). The running maximum after each batch is a
+    one-line file in ``state_path``, so a restarted query continues from it.
+    One aggregate per batch finds both the batch maximum and whether any row
+    is late; late rows are written only when there are some.
     """
     rows = sti.accepted(sti.classify(source()))
 
-    def running(spark: SparkSession, batch_id: int):
-        p = f"{state_path.rstrip('/')}/batch_id={batch_id}"
-        if batch_id < 0 or not path_exists(spark, f"{p}/_SUCCESS"):
-            return None
-        return spark.read.parquet(p).first()["max_ms"]
-
     def sink(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        batch_max = df.agg(F.max(F.floor(F.unix_micros("event_time") / 1000)).alias("m")).first()["m"]
-        prev = running(spark, batch_id - 1)
-        current = max([v for v in (prev, batch_max) if v is not None], default=None)
-        target = f"{state_path.rstrip('/')}/batch_id={batch_id}"
-        if not path_exists(spark, f"{target}/_SUCCESS"):
-            spark.createDataFrame([(current,)], "max_ms long").write.mode("overwrite").parquet(target)
-        seen = running(spark, batch_id - 2)
-        if seen is None:
-            late = df.limit(0)
-        else:
-            threshold_us = (seen - delay_seconds * 1000) * 1000
-            late = df.where(~F.col(sti.MARK) & (F.unix_micros("event_time") <= F.lit(threshold_us)))
-        sinks.write_batch(
-            late.select("topic_partition", "msg_offset", "broker_time", "txn_id", "event_time"), path, batch_id
-        )
+        seen = _read_max(spark, state_path, batch_id - 2)
+        threshold_us = None if seen is None else (seen - delay_seconds * 1000) * 1000
+        is_late = ~F.col(sti.MARK) & (F.unix_micros("event_time") <= F.lit(threshold_us))
+        rows_now = df.persist()
+        stats = rows_now.agg(
+            F.max(F.floor(F.unix_micros("event_time") / 1000)).alias("m"),
+            F.count(F.when(is_late, 1)).alias("n_late"),
+        ).first()
+        current = max([v for v in (_read_max(spark, state_path, batch_id - 1), stats["m"]) if v is not None], default=None)
+        _write_max(spark, state_path, batch_id, current)
+        if threshold_us is not None and stats["n_late"] > 0:
+            late = rows_now.where(is_late).select("topic_partition", "msg_offset", "broker_time", "txn_id", "event_time")
+            sinks.write_batch(late, path, batch_id)
+        rows_now.unpersist()
 
     return _start(rows, checkpoint, trigger, "late-rows", foreach_batch=sink)
 
 
+def _max_file(spark: SparkSession, state_path: str, batch_id: int):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{state_path.rstrip('/')}/{batch_id}")
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _read_max(spark: SparkSession, state_path: str, batch_id: int):
+    """Running maximum (epoch ms) after ``batch_id``; None before the first batch or for no rows."""
+    if batch_id < 0:
+        return None
+    p, fs = _max_file(spark, state_path, batch_id)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
+    finally:
+        stream.close()
+    return int(text) if text else None
+
+
+def _write_max(spark: SparkSession, state_path: str, batch_id: int, value) -> None:
+    p, fs = _max_file(spark, state_path, batch_id)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(("" if value is None else str(int(value))).encode("utf-8")))
+    finally:
+        out.close()
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     """Wait for every query; if one fails, stop the others and raise its error."""
     pending = list(queries)

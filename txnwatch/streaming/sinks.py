@@ -3,7 +3,8 @@
 Each micro-batch writes to its own ``batch_id=<n>`` folder. A batch that is
 run again after a failure finds its folder committed (``_SUCCESS``) and writes
 nothing, or finds an unfinished attempt and replaces it; either way every row
-lands once.
+lands once. Empty batches write nothing, so an idle stream costs one small
+check per batch.
 """
 
 from __future__ import annotations
@@ -14,23 +15,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnwatch.operators.rules import check_alert_rows
-from txnwatch.sources.sinks import split_checked
 from txnwatch.sources.tables import path_exists
 
+ACCEPTED = "accepted"
+REJECTED = "rejected"
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    target = f"{path.rstrip('/')}/batch_id={batch_id}"
-    if path_exists(df.sparkSession, f"{target}/_SUCCESS"):
+
+def committed(spark: SparkSession, path: str, batch_id: int) -> bool:
+    return path_exists(spark, f"{path.rstrip('/')}/batch_id={batch_id}/_SUCCESS")
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch's rows once (callers persist ``df`` if it is costly)."""
+    if committed(df.sparkSession, path, batch_id) or df.isEmpty():
         return
-    df.write.mode("overwrite").parquet(target)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, schema, where=None) -> DataFrame:
     """Everything committed to a micro-batch sink, without the batch column."""
+    names = [f.name for f in schema.fields]
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    names = [f.name for f in schema.fields]
-    return spark.read.option("basePath", path).parquet(path).select(*names)
+    df = spark.read.option("basePath", path).parquet(path)
+    if where is not None:
+        df = df.where(where)
+    return df.select(*names)
 
 
 def to_folder(path: str) -> Callable[[DataFrame, int], None]:
@@ -40,22 +53,38 @@ def to_folder(path: str) -> Callable[[DataFrame, int], None]:
     return sink
 
 
-def to_alert_sink(sink_path: str, rejects_path: str) -> Callable[[DataFrame, int], None]:
-    """Check alert rows against the sink rules; accepted to the sink, the rest to rejects."""
+def to_alert_sink(path: str) -> Callable[[DataFrame, int], None]:
+    """Check alert rows against the sink rules and write them in one pass:
+    passing rows under ``outcome=accepted`` (the alert table), failing rows
+    under ``outcome=rejected`` with their ``reject_column`` (the rejects table)."""
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        checked = check_alert_rows(df).persist()
-        accepted, rejected = split_checked(checked)
-        write_batch(accepted, sink_path, batch_id)
-        write_batch(rejected, rejects_path, batch_id)
-        checked.unpersist()
+        if committed(df.sparkSession, path, batch_id):
+            return
+        rows = df.persist()
+        checked = check_alert_rows(rows).withColumn(
+            "outcome", F.when(F.col("reject_column").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
+        )
+        write_batch(checked, path, batch_id, partition_by=("outcome",))
+        rows.unpersist()
 
     return sink
 
 
+def read_alert_sink(spark: SparkSession, path: str) -> DataFrame:
+    from txnwatch import schemas
+
+    return read_batches(spark, path, schemas.ALERTS, F.col("outcome") == ACCEPTED)
+
+
+def read_alert_rejects(spark: SparkSession, path: str) -> DataFrame:
+    from txnwatch import schemas
+    from pyspark.sql import types as T
+
+    schema = T.StructType(schemas.ALERTS.fields + [T.StructField("reject_column", T.StringType())])
+    return read_batches(spark, path, schema, F.col("outcome") == REJECTED)
+
+
 def distinct_positions(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["topic_partition", "msg_offset"])
 
-
-def with_processing_time(df: DataFrame, column: str) -> DataFrame:
-    return df.withColumn(column, F.current_timestamp())
