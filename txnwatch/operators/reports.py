@@ -6,6 +6,8 @@ can be reproduced; the schedule only chooses the value.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -117,10 +119,7 @@ def fraud_by_category(
 def fraud_by_category_daily(alerts: DataFrame, first_day, last_day) -> DataFrame:
     """Backfill: the category report per UTC day with a closed 24-hour window."""
     start = utc(first_day)
-    end = utc(last_day)
-    from datetime import timedelta
-
-    end = end + timedelta(days=1)
+    end = utc(last_day) + timedelta(days=1)
     rows = alerts.where((F.col("event_time") >= ts_lit(start)) & (F.col("event_time") < ts_lit(end)))
     rows = rows.withColumn("report_date", F.to_date(bucket_start("event_time", 86400)))
     return _category_totals(rows, ["report_date", "merchant_category"]).select(
