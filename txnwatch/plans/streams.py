@@ -19,8 +19,6 @@ from txnwatch.plans import common
 from txnwatch.session import run_dir
 from txnwatch.streaming import outputs, replay, sinks
 
-LATE_ROWS = "topic_partition INT, msg_offset BIGINT, broker_time TIMESTAMP, txn_id STRING, event_time TIMESTAMP"
-REJECTS = "topic_partition INT, msg_offset BIGINT, broker_time TIMESTAMP, reason STRING, raw STRING"
 
 
 ROWS_PER_STATE_PARTITION = 50_000
@@ -175,7 +173,7 @@ def stream_late_rows(spark: SparkSession, data_dir: str, span_seconds: int = con
     outputs.await_all(
         [outputs.late_rows(source, f"{out}/late_rows", f"{out}/late_state", f"{out}/checkpoints/late")]
     )
-    return sinks.read_batches(spark, f"{out}/late_rows", _schema(spark, LATE_ROWS))
+    return sinks.read_batches(spark, f"{out}/late_rows", schemas.LATE_ROWS)
 
 
 @_stream_job
@@ -183,7 +181,7 @@ def stream_rejects(spark: SparkSession, data_dir: str, span_seconds: int = confi
     """Dead letters of the stream: unparseable or clock-skewed messages."""
     out, source = _landed(spark, data_dir, "stream-rejects", span_seconds)
     outputs.await_all([outputs.rejects(source, f"{out}/rejects", f"{out}/checkpoints/rejects")])
-    return sinks.read_batches(spark, f"{out}/rejects", _schema(spark, REJECTS))
+    return sinks.read_batches(spark, f"{out}/rejects", schemas.REJECTS)
 
 
 @_stream_job
@@ -223,10 +221,3 @@ def stream_monitor(spark: SparkSession, data_dir: str, span_seconds: int = confi
         ]
     )
     return _alerts(spark, out)
-
-
-def _schema(spark: SparkSession, ddl: str):
-    from pyspark.sql.types import _parse_datatype_string
-
-    return _parse_datatype_string(ddl)
-

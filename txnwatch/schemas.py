@@ -86,3 +86,25 @@ REPORT_LINES = T.StructType(
         T.StructField("line", T.StringType()),
     ]
 )
+
+# Dead letters: messages the ingest cannot use, with the reason.
+REJECTS = T.StructType(
+    [
+        T.StructField("topic_partition", T.IntegerType()),
+        T.StructField("msg_offset", T.LongType()),
+        T.StructField("broker_time", T.TimestampType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("raw", T.StringType()),
+    ]
+)
+
+# Side output of rows an event-time watermark drops as late.
+LATE_ROWS = T.StructType(
+    [
+        T.StructField("topic_partition", T.IntegerType()),
+        T.StructField("msg_offset", T.LongType()),
+        T.StructField("broker_time", T.TimestampType()),
+        T.StructField("txn_id", T.StringType()),
+        T.StructField("event_time", T.TimestampType()),
+    ]
+)
