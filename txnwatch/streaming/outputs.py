@@ -19,7 +19,6 @@ from txnwatch.operators import rules
 from txnwatch.operators.ingest import TX
 from txnwatch.operators.warehouse import with_partitions
 from txnwatch.streaming import ingest as sti
-from txnwatch.sources.tables import path_exists
 from txnwatch.streaming import sinks
 
 Source = Callable[[], DataFrame]
