@@ -98,6 +98,21 @@ def quarantine(messages: DataFrame) -> DataFrame:
     return distinct_messages(rows.select(*POSITION, "reason", "raw"))
 
 
+def quarantine_by_day(dead_letters: DataFrame) -> DataFrame:
+    """Dead letters per UTC arrival day and reason, with the first and last arrival."""
+    from txnwatch.functions.time import bucket_start
+
+    return (
+        dead_letters.withColumn("arrival_date", F.to_date(bucket_start("broker_time", 86400)))
+        .groupBy("arrival_date", "reason")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("messages"),
+            F.min("broker_time").alias("first_arrival"),
+            F.max("broker_time").alias("last_arrival"),
+        )
+    )
+
+
 def first_arrival(parsed: DataFrame) -> DataFrame:
     """One row per txn_id: the copy that arrived first (broker_time, partition, offset).
 

@@ -110,3 +110,10 @@ WHERE txn_id IS NOT NULL
 GROUP BY txn_id
 HAVING count(*) >= 2
 """
+
+DEAD_LETTERS_PER_DAY = f"""
+WITH q AS ({QUARANTINED_MESSAGES})
+SELECT CAST(broker_time AS DATE) AS arrival_date, reason, count(*) AS messages,
+       min(broker_time) AS first_arrival, max(broker_time) AS last_arrival
+FROM q GROUP BY ALL
+"""
