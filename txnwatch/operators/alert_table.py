@@ -8,7 +8,7 @@ merge new alerts into it idempotently.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnwatch import config
@@ -44,8 +44,10 @@ def audit(
     ``event_after_detection`` and ``lone_travel`` (an IMPOSSIBLE_TRAVEL row whose
     user and 10-minute bucket hold one country among the table's travel rows).
     """
-    first_id = F.min("alert_id").over(Window.partitionBy("txn_id", "fraud_type"))
-    base = alert_log.withColumn("_first_id", first_id)
+    # Smallest alert_id per key from a map-side aggregate, joined back on the
+    # key: a key replayed very often is combined per task, not sorted in one.
+    first_ids = alert_log.groupBy("txn_id", "fraud_type").agg(F.min("alert_id").alias("_first_id"))
+    base = alert_log.join(first_ids, ["txn_id", "fraud_type"])
 
     travel = alert_log.where(F.col("fraud_type") == config.IMPOSSIBLE_TRAVEL).withColumn(
         "window_start", bucket_start("event_time", window_seconds)
