@@ -23,10 +23,11 @@ from txnwatch.streaming import outputs, replay, sinks
 
 ROWS_PER_STATE_PARTITION = 50_000
 ROCKSDB_FROM_ROWS_PER_BATCH = 1_000_000
+LOG_COMPACT_INTERVAL = 100
 
 
 def stream_settings(spark: SparkSession, rows_per_batch: float) -> dict[str, str]:
-    """State settings for a new stream, fixed in its checkpoint at first start.
+    """Settings for a new stream; state settings are fixed in its checkpoint at first start.
 
     Every micro-batch runs one task per state partition, so the count follows
     the rows a batch carries (one partition per 50,000 rows, at most one per
@@ -35,7 +36,13 @@ def stream_settings(spark: SparkSession, rows_per_batch: float) -> dict[str, str
     """
     cores = max(1, spark.sparkContext.defaultParallelism)
     parts = max(1, min(cores, math.ceil(rows_per_batch / ROWS_PER_STATE_PARTITION)))
-    settings = {"spark.sql.shuffle.partitions": str(parts)}
+    settings = {
+        "spark.sql.shuffle.partitions": str(parts),
+        # File-source and file-sink logs rewrite every entry at each compaction;
+        # compacting every 100 batches instead of 10 keeps a long replay linear.
+        "spark.sql.streaming.fileSource.log.compactInterval": str(LOG_COMPACT_INTERVAL),
+        "spark.sql.streaming.fileSink.log.compactInterval": str(LOG_COMPACT_INTERVAL),
+    }
     if rows_per_batch >= ROCKSDB_FROM_ROWS_PER_BATCH:
         settings["spark.sql.streaming.stateStore.providerClass"] = (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
