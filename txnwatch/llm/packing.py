@@ -22,7 +22,7 @@ from txnwatch.llm.textscan import EXACT_VALUES, buffer_of, pieces, ranges_hashed
 
 DIMENSIONS, BITS = 4, 12
 #: Encoded pieces of text a Python worker remembers before it starts anew.
-REMEMBERED = 2_000_000
+REMEMBERED = 1_000_000
 
 
 def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
@@ -68,24 +68,23 @@ def curve_keys(texts: pa.Array) -> np.ndarray:
     return hilbert_keys(points, BITS)
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str):
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return tokenizer
+MARKS = np.isin(np.arange(256), list(b".,;:!?"))
+LETTERS = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
 
 
 class TextEncoder:
     """Token ids of whole batches for byte-level BPE files that split before spaces.
 
-    A space between two other characters always begins a new piece, so a text is cut
-    there, equal pieces are encoded once, and their ids are put together again.
+    A space between two other characters always begins a new piece, and so does a
+    mark after a letter. Texts are cut there, equal pieces are encoded once, and their
+    ids are put together again.
     """
 
     def __init__(self, path: str):
-        self.tokenizer = _tokenizer(path)
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.forget()
 
     def forget(self):
@@ -104,6 +103,7 @@ class TextEncoder:
         space = data[1:-1] == 0x20
         before, after = data[:-2], data[2:]
         cut[1:-2] = space & ((solid[:-2] & (after != 0x20) & ((after < 0x09) | (after > 0x0D))) | ((before >= 0x80) & solid[2:]))
+        cut[1:-1] |= LETTERS[data[:-1]] & MARKS[data[1:]]
         cut[offsets] = True
         cuts = np.flatnonzero(cut)
         starts, ends = cuts[:-1], cuts[1:]
@@ -121,11 +121,9 @@ class TextEncoder:
             length = np.fromiter(map(len, ids), np.int64, len(ids))
             place = len(self.ids) + np.concatenate([[0], np.cumsum(length)[:-1]])
             self.ids = np.concatenate([self.ids, np.fromiter((x for i in ids for x in i), np.uint32, int(length.sum()))])
-            known = np.concatenate([self.known, hashes[new]])
-            order = np.argsort(known)
-            self.known = known[order]
-            self.place = np.concatenate([self.place, place])[order]
-            self.length = np.concatenate([self.length, length])[order]
+            self.place = np.insert(self.place, at[new], place)
+            self.length = np.insert(self.length, at[new], length)
+            self.known = np.insert(self.known, at[new], hashes[new])
             at = np.searchsorted(self.known, hashes)
         length = self.length[at][inverse]
         ends = np.cumsum(length)
@@ -137,9 +135,15 @@ class TextEncoder:
         return ids, np.concatenate([[0], ends])[piece_of]
 
 
+@lru_cache(maxsize=1)
+def text_encoder(path: str) -> TextEncoder:
+    """One encoder per Python worker, so that tasks profit from what others encoded."""
+    return TextEncoder(path)
+
+
 def _packer(tokenizer_file: str, end_id: int, length: int, id_type: pa.DataType, out: pa.Schema):
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_file)
+        encoder = text_encoder(tokenizer_file)
         sequence = TaskContext.get().partitionId() << 33
         #: The open sequence: its ids so far, and the documents that they come from.
         held: list[tuple] = []
