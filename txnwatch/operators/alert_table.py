@@ -8,7 +8,7 @@ merge new alerts into it idempotently.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnwatch import config
@@ -130,3 +130,52 @@ def merge_new(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     top = stored.agg(F.coalesce(F.max("alert_id"), F.lit(0)).alias("m")).first()["m"]
     with_ids = new.withColumn("alert_id", (F.lit(top) + 1 + F.monotonically_increasing_id()).cast("bigint"))
     return stored.select(*ALERT_LOG_COLUMNS).unionByName(with_ids.select(*ALERT_LOG_COLUMNS))
+
+
+def cases(alerts: DataFrame, gap_seconds: int = 600) -> DataFrame:
+    """Each user's alerts that follow one another by at most ``gap_seconds``, as one case.
+
+    Alerts of one time slot of that length always belong together, so cases are made
+    of slots: only a row per user and slot is put in order, however busy the user.
+    ``total_amount`` counts each transaction once, with its largest amount.
+    """
+    slot = F.floor(F.unix_micros("event_time") / (gap_seconds * 1_000_000))
+    rows = alerts.withColumn("slot", slot)
+    slots = rows.groupBy("user_id", "slot").agg(F.min("event_time").alias("low"), F.max("event_time").alias("high"))
+    in_order = Window.partitionBy("user_id").orderBy("slot")
+    apart = F.unix_micros("low") - F.unix_micros(F.lag("high").over(in_order))
+    opens = F.when(apart.isNull() | (apart > gap_seconds * 1_000_000), F.col("low"))
+    slots = slots.withColumn("opens", opens).withColumn("case_start", F.max("opens").over(in_order))
+    rows = rows.join(slots.select("user_id", "slot", "case_start"), ["user_id", "slot"])
+    case = ["user_id", "case_start"]
+    countries = rows.groupBy(*case).agg(F.count_distinct("country").alias("n_countries"))
+    per_txn = rows.groupBy(*case, "txn_id").agg(
+        F.max("event_time").alias("high"),
+        F.count(F.lit(1)).alias("n"),
+        F.max("amount").alias("amount"),
+        *[F.max(F.col("fraud_type") == rule).alias(rule.lower()) for rule in ("HIGH_SPEND", "IMPOSSIBLE_TRAVEL")],
+    )
+    whole = per_txn.groupBy(*case).agg(
+        F.max("high").alias("case_end"),
+        F.sum("n").alias("n_alerts"),
+        F.count(F.lit(1)).alias("n_txns"),
+        F.max("high_spend").alias("high_spend"),
+        F.max("impossible_travel").alias("impossible_travel"),
+        F.sum("amount").cast("decimal(28,2)").alias("total_amount"),
+    )
+    return whole.join(countries, case).select(
+        *case, "case_end", "n_alerts", "n_txns", "n_countries", "high_spend", "impossible_travel", "total_amount"
+    )
+
+
+def fraud_rates(stored: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Share of transactions with an alert, per UTC day and merchant category.
+
+    A transaction counts once per group, however often it is stored or alerted.
+    """
+    day = F.to_date(bucket_start("event_time", 86400)).alias("report_date")
+    each = [df.select(day, "merchant_category", "txn_id", F.lit(n).alias("fraud")) for n, df in enumerate((stored, alerts))]
+    keys = ["report_date", "merchant_category"]
+    per_txn = each[0].union(each[1]).where("txn_id is not null").groupBy(*keys, "txn_id").agg(F.max("fraud").alias("fraud"))
+    counts = per_txn.groupBy(*keys).agg(F.count(F.lit(1)).alias("txn_count"), F.sum("fraud").cast("bigint").alias("fraud_count"))
+    return counts.withColumn("fraud_rate", F.col("fraud_count") / F.col("txn_count"))

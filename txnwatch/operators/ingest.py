@@ -27,6 +27,16 @@ ARRIVAL_ORDER = ("broker_time", "topic_partition", "msg_offset")
 TX = config.TX_COLUMNS
 
 
+def is_one_value(raw: str) -> F.Column:
+    """Whether the text is one JSON value with nothing after it.
+
+    As first of two elements the value must leave the array whole. Bare NaN and
+    Infinity, which that test does not know, are read as numbers.
+    """
+    plain = F.regexp_replace(raw, r":\s*[+-]?(NaN|Infinity|INF)", ":0")
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), plain, F.lit(",0]"))) == 2, F.lit(False))
+
+
 def decode(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode each message: position columns, ``raw`` text, ``is_object``,
     ``event_time_text``, ``event_time`` and the six other payload fields.
@@ -36,7 +46,8 @@ def decode(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     NaN token stays NaN). A record that fits the schema only partly (a quoted
     amount) keeps its other fields; values that are not JSON objects (arrays,
     scalars, truncated or empty text) are recognised by the corrupt-record
-    field together with ``json_object_keys``.
+    field together with ``json_object_keys``. Values that are not valid UTF-8, or
+    go on after the object, are no JSON objects either.
     """
     raw = F.col("value").cast("string")
     payload = F.from_json(raw, schemas.PAYLOAD_WITH_CORRUPT, {"columnNameOfCorruptRecord": schemas.CORRUPT_FIELD})
@@ -46,11 +57,16 @@ def decode(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     df = messages.select(*POSITION, *keep, parsed)
     corrupt = F.col("p").getField(schemas.CORRUPT_FIELD)
     is_object = F.col("p").isNotNull() & (corrupt.isNull() | F.json_object_keys("raw").isNotNull())
+    is_object = is_object & F.is_valid_utf8("raw") & is_one_value("raw")
     df = df.withColumn("is_object", F.coalesce(is_object, F.lit(False)))
 
     def field(name: str):
         return F.when(F.col("is_object"), F.col("p").getField(name))
 
+    # The reader takes a quoted "NaN" or "Infinity" for a number; other quoted amounts are null.
+    amount = field("amount")
+    quoted = (F.isnan(amount) | (F.abs(amount) == float("inf"))) & F.col("raw").rlike(r'"amount"\s*:\s*"')
+
     return df.select(
         *POSITION,
         *keep,
@@ -61,7 +77,7 @@ def decode(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         field("txn_id").alias("txn_id"),
         field("user_id").alias("user_id"),
         field("merchant_category").alias("merchant_category"),
-        field("amount").alias("amount"),
+        F.when(~F.coalesce(quoted, F.lit(False)), amount).alias("amount"),
         field("country").alias("country"),
         field("city").alias("city"),
     )

@@ -22,27 +22,27 @@ RECONCILIATION_COLUMNS = ["window_start", "window_end", "total_ingress_amount",
 
 
 def reconcile(
-    buckets: DataFrame,
+    spark: SparkSession,
     totals_log: DataFrame,
     warehouse: DataFrame,
+    start,
+    end,
     window_seconds: int = config.METRICS_WINDOW_SECONDS,
     with_presence: bool = False,
 ) -> DataFrame:
-    """One row per requested bucket: ingress total vs validated warehouse total.
+    """One row per bucket of [start, end): ingress total vs validated warehouse total.
 
     Ingress is the newest totals row for exactly the bucket's bounds, else 0.
     Validated is the exact sum of stored warehouse rows in [start, end),
     repeated rows included, else 0. difference = ingress - validated, from
     unrounded values; all three are rounded half up to cents.
     """
-    bounds = buckets.agg(F.min("window_start").alias("s"), F.max("window_end").alias("e")).first()
-    if bounds is None or bounds["s"] is None:
-        return buckets.limit(0)
+    buckets = period_buckets(spark, start, end, window_seconds)
     ingress = latest_bucket_totals(totals_log).select(
         "window_start", "window_end", F.col("total_amount").alias("ingress")
     )
     stored = (
-        in_time_range(warehouse, bounds["s"], bounds["e"])
+        in_time_range(warehouse, start, end)
         .withColumn("window_start", bucket_start("event_time", window_seconds))
         .groupBy("window_start")
         .agg(F.sum(exact_amount("amount")).alias("validated"))
@@ -71,8 +71,7 @@ def reconciliation_report(
 ) -> DataFrame:
     """The scheduled report: the last completed bucket before ``as_of``, always one row."""
     start, end = last_completed_bucket(as_of, window_seconds)
-    buckets = period_buckets(spark, start, end, window_seconds)
-    return reconcile(buckets, totals_log, warehouse, window_seconds)
+    return reconcile(spark, totals_log, warehouse, start, end, window_seconds)
 
 
 def reconcile_period(
@@ -84,8 +83,7 @@ def reconcile_period(
     window_seconds: int = config.METRICS_WINDOW_SECONDS,
 ) -> DataFrame:
     """Backfill: the reconciliation for every bucket of [start, end), with ``ingress_present``."""
-    buckets = period_buckets(spark, start, end, window_seconds)
-    return reconcile(buckets, totals_log, warehouse, window_seconds, with_presence=True)
+    return reconcile(spark, totals_log, warehouse, start, end, window_seconds, with_presence=True)
 
 
 def _category_totals(alerts: DataFrame, keys: list) -> DataFrame:

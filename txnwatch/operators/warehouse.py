@@ -65,14 +65,15 @@ def partition_audit(rows: DataFrame) -> DataFrame:
     One aggregate over whole rows (copies combine map-side), then one per
     partition value.
     """
-    copies = rows.select(*WAREHOUSE).groupBy(*WAREHOUSE).agg(F.count(F.lit(1)).alias("n"))
+    copies = rows.select(*WAREHOUSE).groupBy(*WAREHOUSE)
+    copies = copies.agg(F.count(F.lit(1)).alias("n"), F.sum(exact_amount("amount")).alias("sum"))
     misplaced = (partition_date("event_time") != F.col("date")) | (partition_hour("event_time") != F.col("hour"))
     return (
         copies.groupBy("date", "hour")
         .agg(
             F.sum("n").alias("n_rows"),
             F.count(F.lit(1)).alias("n_distinct"),
-            F.sum(exact_amount("amount") * F.col("n")).alias("total"),
+            F.sum("sum").alias("total"),
             F.sum(F.when(misplaced, F.col("n")).otherwise(F.lit(0))).alias("misplaced_rows"),
         )
         .select(

@@ -135,6 +135,16 @@ def alert_log_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return alert_table.first_inserted(common.alert_log(spark, data_dir))
 
 
+def fraud_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Investigators' list: alerts of a user at most ten minutes apart, as one case."""
+    return alert_table.cases(alert_log_dedupe(spark, data_dir))
+
+
+def fraud_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of transactions that raised an alert, per day and merchant category."""
+    return alert_table.fraud_rates(_warehouse(spark, data_dir), common.alert_log(spark, data_dir))
+
+
 def alert_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored alerts failing a check, one row per failed check."""
     return alert_table.audit(common.alert_log(spark, data_dir))
