@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnwatch.llm.textscan import Words, non_alphanumeric, pieces, words
+from txnwatch.llm.textscan import Words, non_alphanumeric, pieces, short_batches, words
 from txnwatch.session import run_dir
 
 #: Bits of the filter that documents' fingerprints pass before they are sent to the
@@ -181,6 +181,7 @@ def benchmark_hits(
     mark words but are not named. Empty tables give no rows or no hits.
     """
     spark = docs.sparkSession
+    short_batches(spark)
     folder = run_dir(spark, "decontaminate")
     docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null")
     items = items.select(F.col(item_column).cast("string").alias("id"), F.col(item_text_column).alias("text"))

@@ -27,12 +27,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnwatch.llm.components import connected_components
-from txnwatch.llm.textscan import mix, pieces, white_space, words
+from txnwatch.llm.textscan import mix, pieces, short_batches, white_space, words
 from txnwatch.session import run_dir
 
 SIZE, NEAR, SAME = 0, 1, 2
 #: Keys held in a task before they are combined and sent.
-HELD_KEYS = 1_000_000
+HELD_KEYS = 300_000
 #: A tile's block holds at most so many documents and about so many shingles.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 2048, 500_000
 
@@ -70,7 +70,7 @@ class Bands:
         self.percent = percent
         ratio = max(1.35, 110 / percent)
         upper = [1]
-        while upper[-1] < 1 << 40:
+        while upper[-1] < 1 << 31:
             upper.append(max(upper[-1] + 1, int(upper[-1] * ratio)))
         self.upper = np.array(upper, np.int64)
         self.ranges, self.spare = [], []
@@ -78,8 +78,13 @@ class Bands:
             # Two linked sets of at most ``most`` elements differ in at most so many.
             differ = 2 * most * (100 - percent) // (100 + percent)
             least = max(1, (upper[k - 1] + 1) * percent // 100) if k else 1
-            empty = (differ + 1) * math.exp(-least / (differ + 1))
-            spare = math.ceil(empty + 2 * math.sqrt(empty)) if differ else 0
+            spare = 0
+            while differ:  # spare ranges may be empty too
+                ranges = differ + 1 + spare
+                empty = ranges * math.exp(-least / ranges)
+                if spare >= empty + 2 * math.sqrt(empty) or ranges >= least:
+                    break
+                spare += max(1, ranges // 200)
             self.ranges.append(differ + 1 + spare)
             self.spare.append(spare)
         self.ranges, self.spare = np.array(self.ranges, np.int64), np.array(self.spare, np.int64)
@@ -325,6 +330,7 @@ def near_copy_groups(
     of its rows and the size of the largest. Other columns are not read.
     """
     spark = docs.sparkSession
+    short_batches(spark)
     folder = run_dir(spark, "near-copies")
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))

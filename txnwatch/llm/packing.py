@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnwatch.llm.textscan import EXACT_VALUES, buffer_of, pieces, ranges_hashed, white_space, words
+from txnwatch.llm.textscan import EXACT_VALUES, buffer_of, pieces, ranges_hashed, short_batches, white_space, words
 
 DIMENSIONS, BITS = 4, 12
 #: Encoded pieces of text a Python worker remembers before it starts anew.
@@ -216,6 +216,7 @@ def packed_sequences(
     A null or empty text is one piece with the end id alone. Null ids and repeated
     rows are packed like any others; other columns are not read.
     """
+    short_batches(docs.sparkSession)
     id_type = docs.schema[id_column].dataType.simpleString()
     arrow_id = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[id_type]
     schema = pa.schema(

@@ -12,12 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 BASE = 0x9E3779B97F4A7C15 | 1
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 GRAM_BASE = np.uint64(0xD6E8FEB86659FD93)
 #: Bytes of text scanned at once; a longer single text is scanned whole.
-SCAN_BYTES = 1 << 20
+SCAN_BYTES = 1 << 18
 
 _powers = np.ones(1, np.uint64)
 _inverses = np.ones(1, np.uint64)
@@ -88,6 +89,11 @@ def buffer_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def short_batches(spark: SparkSession) -> None:
+    """Send texts to Python by the thousand: the usual batch is too large for long ones."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
+
+
 def pieces(batches: Iterable[pa.RecordBatch], column: str, most: int = SCAN_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``most`` bytes of text, or one text."""
     for batch in batches:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnwatch.llm.textscan import pieces, white_space, words
+from txnwatch.llm.textscan import pieces, short_batches, white_space, words
 
 LETTERS = 27  # 0 is padding, 1 to 26 are a to z
 SPAN = 7  # letters from the first to the last of a triple at most
@@ -33,7 +33,7 @@ LONGEST = 24  # longer words are read in overlapping windows
 #: Digits and signs that stand for letters in disguised words.
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
 #: Word scores that a Python worker remembers before it starts anew.
-REMEMBERED = 4_000_000
+REMEMBERED = 1_000_000
 STEPS = [(i, j) for i in range(1, SPAN - 1) for j in range(i + 1, SPAN)]
 
 
@@ -261,6 +261,7 @@ def toxicity_scores(docs: DataFrame, machine: Machine, text_column: str = "text"
     without any toxic word. All columns pass through, and rows are never merged; a
     column that already has the score's name is replaced.
     """
+    short_batches(docs.sparkSession)
     kept = [c for c in docs.columns if c != score_column]
     schema = docs.select(kept).schema
 
