@@ -78,13 +78,12 @@ class Bands:
             # Two linked sets of at most ``most`` elements differ in at most so many.
             differ = 2 * most * (100 - percent) // (100 + percent)
             least = max(1, (upper[k - 1] + 1) * percent // 100) if k else 1
-            spare = 0
-            while differ:  # spare ranges may be empty too
-                ranges = differ + 1 + spare
-                empty = ranges * math.exp(-least / ranges)
-                if spare >= empty + 2 * math.sqrt(empty) or ranges >= least:
-                    break
-                spare += max(1, ranges // 200)
+            # Few ranges with several elements each: short ones would tie documents that
+            # share a common phrase. Large sets need spare ranges for those that are empty.
+            expected = lambda ranges: ranges * math.exp(-least / ranges)
+            spare = math.ceil(expected(differ + 1) + 2 * math.sqrt(expected(differ + 1))) if differ else 0
+            while spare > 8 and spare < (empty := expected(differ + 1 + spare)) + math.sqrt(empty):
+                spare += max(1, spare // 50)
             self.ranges.append(differ + 1 + spare)
             self.spare.append(spare)
         self.ranges, self.spare = np.array(self.ranges, np.int64), np.array(self.spare, np.int64)
