@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnwatch.llm.decontaminate import sliding
-from txnwatch.llm.textscan import EXACT_VALUES, buffer_of, mix, pieces, ranges_hashed
+from txnwatch.llm.textscan import EXACT_VALUES, buffer_of, pieces, ranges_hashed, short_batches
 from txnwatch.session import run_dir
 
 GRAM = 32
@@ -28,8 +28,9 @@ GRAM = 32
 #: their windows gets a key of its own, so no task holds a very common string's
 #: surroundings.
 SORTED_TOGETHER = 500
-#: Segments held in a task before equal ones are combined and sent; segments sorted at once.
-HELD, SORTED = 1_000_000, 5_000
+#: Segments held in a task before equal ones are combined and sent; and segments sorted
+#: at once, few enough for their suffixes to stay in a processor's cache.
+HELD, SORTED = 1_000_000, 250
 SEGMENT = np.dtype([("key", "<u8"), ("hash", "<u8"), ("doc", "<i8"), ("start", "<i8"), ("count", "<i4"), ("inner", "<i4")])
 RANGES = "doc long, start long, end long"
 
@@ -153,12 +154,17 @@ def suffix_order(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     before[1:] = data[:-1] + 1  # UTF-8 has no byte 255
     before[offsets[:-1]] = 0
     empty = (offsets[1:] - 1).astype(np.int32)
+    size = np.diff(offsets)
+    whole = np.cumsum(np.bincount(size))  # segments that a round finds complete
     suffixes = empty
-    for _ in range(int(np.diff(offsets).max()) - 1):
-        symbols = before[suffixes]
-        grows = np.flatnonzero(symbols)
-        symbols, suffixes = symbols[grows], suffixes[grows]
-        suffixes = np.concatenate([empty, suffixes[np.argsort(symbols, kind="stable")] - 1])
+    for length in range(1, int(size.max())):
+        # Symbol 0, before a complete segment, comes first and leads to no suffix.
+        order = np.argsort(before[suffixes], kind="stable")[whole[length] :]
+        longer = np.empty(len(empty) + len(order), np.int32)
+        longer[: len(empty)] = empty
+        np.take(suffixes, order, out=longer[len(empty) :])
+        longer[len(empty) :] -= 1
+        suffixes = longer
     return suffixes
 
 
@@ -292,6 +298,7 @@ def without_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_colu
     place in one goes there in all. Other columns are not read.
     """
     spark = docs.sparkSession
+    short_batches(spark)
     folder = run_dir(spark, "substring-repeats")
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
