@@ -6,9 +6,12 @@ missed and none is estimated:
 
 1. Candidates. Sets of similar size are cut into the same hash ranges. Sets that
    may link differ in fewer elements than there are ranges, so at least one range
-   holds the same elements in both: its content is the key they meet under. Keys
-   are combined inside each task before they are sent, so a group of very many
-   copies sends one row per task and key.
+   holds the same elements in both: its content is the key they meet under. Of
+   its ranges, a set sends the fullest, as many as it may differ in and one more:
+   the fullest range that two linked sets share is then among those of both, and
+   short ranges, which a common phrase may fill, are seldom sent. Keys are combined
+   inside each task before that, so a group of very many copies sends one row per
+   task and key.
 2. Tiles. Documents that candidates connect are dealt to tiles by size band; large
    clusters are cut into blocks, and every two blocks of bands that can match meet
    in one tile. In a tile, hashed bitmaps bound the overlap of two sets from above
@@ -73,7 +76,7 @@ class Bands:
         while upper[-1] < 1 << 31:
             upper.append(max(upper[-1] + 1, int(upper[-1] * ratio)))
         self.upper = np.array(upper, np.int64)
-        self.ranges, self.spare = [], []
+        self.ranges = []
         for k, most in enumerate(upper):
             # Two linked sets of at most ``most`` elements differ in at most so many.
             differ = 2 * most * (100 - percent) // (100 + percent)
@@ -85,19 +88,24 @@ class Bands:
             while spare > 8 and spare < (empty := expected(differ + 1 + spare)) + math.sqrt(empty):
                 spare += max(1, spare // 50)
             self.ranges.append(differ + 1 + spare)
-            self.spare.append(spare)
-        self.ranges, self.spare = np.array(self.ranges, np.int64), np.array(self.spare, np.int64)
+        self.ranges = np.array(self.ranges, np.int64)
 
     def of(self, sizes: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.upper, sizes)
 
+    def differ(self, sizes: np.ndarray, band: np.ndarray) -> np.ndarray:
+        """In how many elements sets may differ from one they link with in ``band``."""
+        partner = np.minimum(self.upper[band], sizes * 100 // self.percent)
+        return (sizes + partner) * (100 - self.percent) // (100 + self.percent)
+
 
 def range_keys(hashes: np.ndarray, offsets: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.ndarray]:
     """Keys under which linked sets are sure to meet, and the set each belongs to.
 
-    Ranges that are empty give no key. A band has spare ranges for them; a set with
-    more empty ranges than spare ones is cut again by another hash, until it has
-    not, so two linked sets always share a key of one of the cuts.
+    A set that may differ from another in n elements shares all but n ranges with it,
+    so the fullest one they share is among the n + 1 fullest of each. Empty ranges
+    give no key; a set with fewer than n + 1 others is cut again by another hash,
+    until it has them, so two linked sets always share a key of one of the cuts.
     """
     sizes = np.diff(offsets)
     own = bands.of(sizes)
@@ -123,10 +131,16 @@ def range_keys(hashes: np.ndarray, offsets: np.ndarray, bands: Bands) -> tuple[n
             total = np.add.reduceat(mix(h ^ np.uint64(0xA5A5A5A5A5A5A5A5)), at)
             owner = local[at]
             place = (band[owner].astype(np.uint64) << np.uint64(48)) + (np.uint64(cut) << np.uint64(40)) + part[at]
-            out_keys.append(mix(total + mix(place)))
-            out_sets.append(sets[owner])
-            empty = bands.ranges[band] - np.bincount(owner, minlength=len(sets))
-            sets = sets[empty > bands.spare[band]]
+            keys = mix(total + mix(place))
+            # Fullest first; equal ranges of two sets have equal keys, so ties fall alike in both.
+            fullest = np.lexsort((keys, -np.diff(at, append=len(h)), owner))
+            used = np.bincount(owner, minlength=len(sets))
+            rank = np.arange(len(at)) - np.repeat(np.cumsum(used) - used, used)
+            needed = bands.differ(n, band) + 1
+            sent = fullest[rank < np.repeat(needed, used)]
+            out_keys.append(keys[sent])
+            out_sets.append(sets[owner[sent]])
+            sets = sets[used < needed]
             cut += 1
     if not out_keys:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
