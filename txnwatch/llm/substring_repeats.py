@@ -31,6 +31,8 @@ SORTED_TOGETHER = 500
 #: Segments held in a task before equal ones are combined and sent; and segments sorted
 #: at once, few enough for their suffixes to stay in a processor's cache.
 HELD, SORTED = 1_000_000, 250
+#: Bytes of segments to sort that a task holds before it sends them.
+HELD_BYTES = 1 << 24
 SEGMENT = np.dtype([("key", "<u8"), ("hash", "<u8"), ("doc", "<i8"), ("start", "<i8"), ("count", "<i4"), ("inner", "<i4")])
 RANGES = "doc long, start long, end long"
 
@@ -191,10 +193,26 @@ ASKED = pa.schema([("bucket", pa.int32()), ("rows", pa.binary()), ("contents", p
 
 def _fetcher(length: int, buckets: int):
     def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The bytes of segments to sort; of the others, every window by its hash."""
+        """The bytes of segments to sort; of the others, every window by its hash.
+
+        Both are held for many texts and sent together, so that a bucket gets few
+        large rows and equal windows of one task are sent once.
+        """
+        held: dict[int, tuple[list, list]] = {}
+        windows: list[np.ndarray] = []
+        n_windows = n_bytes = 0
+
+        def sent() -> pa.RecordBatch:
+            used, packed, texts = list(held), [np.array(r, SEGMENT).tobytes() for r, _ in held.values()], [c for _, c in held.values()]
+            if windows:
+                first, repeats = earliest(np.concatenate(windows))
+                repeats["hash"] = 0
+                for rows in (first, repeats):
+                    more, parts = _bucketed(rows, buckets)
+                    used, packed, texts = used + more, packed + parts, texts + [[]] * len(more)
+            return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(packed, pa.binary()), pa.array(texts, pa.list_(pa.binary()))], schema=ASKED)
+
         for piece in pieces(batches, "text"):
-            held: dict[int, tuple[list, list]] = {}
-            windows = []
             data, offsets = buffer_of(piece.column("text"))
             for i, (doc, asked) in enumerate(zip(piece.column("id").to_pylist(), piece.column("asked").to_pylist())):
                 text = data[offsets[i] : offsets[i + 1]]
@@ -209,20 +227,19 @@ def _fetcher(length: int, buckets: int):
                     rows, contents = held.setdefault(a["key"] % buckets, ([], []))
                     rows.append((a["key"] & (2**64 - 1), 0, doc, a["start"], a["count"], 0))
                     contents.append(text[a["start"] : end].tobytes())
+                    n_bytes += end - a["start"]
                 if split:
                     at = np.concatenate(split)
                     own = np.zeros(len(at), SEGMENT)
                     own["key"] = own["hash"] = ranges_hashed(text, at, at + length, EXACT_VALUES)
                     own["doc"], own["start"], own["count"] = doc, at, 1
                     windows.append(own)
-            used, packed, texts = list(held), [np.array(r, SEGMENT).tobytes() for r, _ in held.values()], [c for _, c in held.values()]
-            if windows:
-                first, repeats = earliest(np.concatenate(windows))
-                repeats["hash"] = 0
-                for rows in (first, repeats):
-                    more, parts = _bucketed(rows, buckets)
-                    used, packed, texts = used + more, packed + parts, texts + [[]] * len(more)
-            yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(packed, pa.binary()), pa.array(texts, pa.list_(pa.binary()))], schema=ASKED)
+                    n_windows += len(at)
+            if n_windows >= HELD or n_bytes >= HELD_BYTES:
+                yield sent()
+                held, windows, n_windows, n_bytes = {}, [], 0, 0
+        if held or windows:
+            yield sent()
 
     return fetch
 
