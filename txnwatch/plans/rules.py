@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txnwatch import config
+from txnwatch import config, schemas
 from txnwatch.operators import rules
 from txnwatch.plans import common
 from txnwatch.session import run_dir
@@ -77,8 +77,18 @@ def alert_row_contract(
     return _deliver(spark, rules.check_alert_rows(_alert_feed(spark, data_dir, detected_at)), out)
 
 
+def alert_sink_append_file(
+    spark: SparkSession, data_dir: str, detected_at: str = DEFAULT_DETECTED_AT, out_dir: str | None = None
+) -> DataFrame:
+    """The Parquet alert table after one delivery of the feed; rows it refuses are in the rejects table."""
+    out = out_dir or run_dir(spark, "alert-sink")
+    _deliver(spark, rules.check_alert_rows(_alert_feed(spark, data_dir, detected_at)), out)
+    return spark.read.schema(schemas.ALERTS).parquet(f"{out}/alert_sink")
+
+
 __all__ = [
     "alert_row_contract",
+    "alert_sink_append_file",
     "fraud_alerts",
     "high_spend_alerts",
     "suspect_windows",

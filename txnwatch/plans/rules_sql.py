@@ -84,3 +84,5 @@ SELECT *,
             WHEN detected_at IS NULL THEN 'detected_at' END AS reject_column
 FROM alerts
 """
+
+ALERT_TABLE_AFTER_DELIVERY = f"SELECT * EXCLUDE (reject_column) FROM ({CHECKED_ALERT_ROWS}) WHERE reject_column IS NULL"
