@@ -95,3 +95,16 @@ def test_cases_and_rates(spark):
     stored = spark.createDataFrame([stored_row("b", WHEN), stored_row("e", WHEN), stored_row("e", WHEN), stored_row(None, WHEN)], STORED)
     (row,) = alert_table.fraud_rates(stored, log).collect()
     assert tuple(row)[1:] == ("food", 5, 4, 0.8)
+
+
+def test_json_lines_follow_the_rules_of_the_topic(spark, tmp_path):
+    # Made-up lines: one transaction, an array of them, and one with text after the object.
+    from txnwatch.operators.ingest import decode
+    from txnwatch.sources.jsonlines import read_lines
+
+    line = '{"txn_id":"%s","user_id":"u","event_time":"2026-03-01T00:00:00Z","amount":1.0}'
+    folder = tmp_path / "file=2026030100-000"
+    folder.mkdir()
+    (folder / "part-0.txt").write_text("\n".join([line % "a", f"[{line % 'b'}]", line % "c" + " tail"]))
+    rows = decode(read_lines(spark, str(tmp_path)), keep=("file",)).where("event_time is not null").collect()
+    assert [(r.txn_id, r.file) for r in rows] == [("a", "2026030100-000")]

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from txnwatch import schemas
 from txnwatch.sources.topic import distinct_messages
@@ -35,15 +34,13 @@ def land(messages: DataFrame, folder: str) -> None:
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read landed files with the fixed payload schema.
+    """Landed lines as messages without a topic position, for the topic's own decoder.
 
     Adds ``file`` (group name) and ``line_order``, which orders lines within a
     file: the split's start offset, then a per-task increasing id taken right
     at the scan, before any shuffle.
     """
-    schema = T.StructType(schemas.PAYLOAD.fields + [T.StructField("file", T.StringType())])
-    df = spark.read.schema(schema).option("mode", "PERMISSIVE").json(folder)
-    return df.withColumn(
-        "line_order",
-        F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("n")),
-    )
+    df = spark.read.schema("value string, file string").text(folder)
+    position = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.MESSAGES.fields if f.name != "value"]
+    order = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("n"))
+    return df.select(*position, "value", "file", order.alias("line_order"))
