@@ -1,16 +1,17 @@
 """Passages of whole lines that stand earlier in the corpus, removed by DataFrame operations.
 
-A passage is the shortest run of lines from a given line on that holds enough
-words. The smallest line hash of each passage is its fingerprint, so equal passages
-always share one. Passages whose fingerprint stands at two places or more are
-compared in full with their first occurrence; every line from which a later
-passage begins extends the match on to the next, and all lines that later
-passages cover go.
+A passage is the shortest run of lines from a given line on, or up to a given line,
+that holds enough words. Any longer run that stands earlier is covered by such
+passages to both its ends: those that begin at its lines reach its first line, and
+those that end at its lines reach its last. The smallest line hash of each passage is
+its fingerprint, so equal passages always share one. Passages whose fingerprint stands
+at two places or more are compared in full with their first occurrence, and all lines
+that later passages cover go.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from txnwatch.session import run_dir
@@ -19,10 +20,12 @@ KEY = ("_id", "_hash")
 
 
 def _passages(docs: DataFrame, min_words: int) -> DataFrame:
-    """One row per line that begins a passage of at least ``min_words`` words.
+    """The shortest passages of at least ``min_words`` words from each line on and up to each.
 
-    Ordered by the words before each line, the passage of a line is a range frame:
-    all lines that begin less than ``min_words`` words later.
+    Ordered by the words before each line, the passage that begins at a line is a range
+    frame: all lines that begin less than ``min_words`` words later. Ordered by the words
+    up to each line's end, so is the passage that ends at it. One that is the shortest
+    both ways is given once.
     """
     lines = (
         docs.select(*KEY, F.posexplode(F.split("_text", "\n")).alias("line", "content"))
@@ -31,16 +34,23 @@ def _passages(docs: DataFrame, min_words: int) -> DataFrame:
         .distinct()
     )
     in_order = Window.partitionBy(*KEY).orderBy("line")
-    lines = lines.withColumn("before", F.sum("words").over(in_order) - F.col("words"))
+    lines = lines.withColumn("upto", F.sum("words").over(in_order)).withColumn("before", F.col("upto") - F.col("words"))
     ahead = Window.partitionBy(*KEY).orderBy("before").rangeBetween(0, min_words - 1)
-    return lines.select(
-        *KEY,
-        "line",
-        F.max("line").over(ahead).alias("last"),
-        F.min(F.struct("hash", "line")).over(ahead).alias("least"),
-        F.xxhash64(F.collect_list("hash").over(ahead)).alias("passage"),
-        F.sum("words").over(ahead).alias("words"),
-    ).where(F.col("words") >= min_words)
+    behind = Window.partitionBy(*KEY).orderBy("upto").rangeBetween(1 - min_words, 0)
+
+    def passage(frame: WindowSpec) -> Column:
+        return F.struct(
+            F.min("line").over(frame).alias("line"),
+            F.max("line").over(frame).alias("last"),
+            F.min(F.struct("hash", "line")).over(frame).alias("least"),
+            F.xxhash64(F.collect_list("hash").over(frame)).alias("passage"),
+            F.sum("words").over(frame).alias("words"),
+        )
+
+    both = lines.select(*KEY, F.col("words").alias("own"), passage(ahead).alias("ahead"), passage(behind).alias("behind"))
+    # Without its last line, a passage that is the shortest from its first line on is too short.
+    full = F.when(F.col("ahead.words") >= min_words, F.col("ahead")), F.when(F.col("behind.words") - F.col("own") >= min_words, F.col("behind"))
+    return both.select(*KEY, F.inline(F.array_compact(F.array(*full)))).drop("words")
 
 
 def without_repeated_passages(
@@ -50,10 +60,10 @@ def without_repeated_passages(
     min_words: int = 50,
     removed_column: str | None = None,
 ) -> DataFrame:
-    """The documents without the lines of passages that stand earlier.
+    """The documents without the lines of runs of ``min_words`` words or more that stand earlier.
 
     Earlier means a smaller id, or an earlier line of the same document. The first
-    occurrence of a passage stays, shorter repeats stay, and so does a document that
+    occurrence of a run stays, shorter repeats stay, and so does a document that
     loses all its lines, with an empty text. ``removed_column`` names a further
     column with the number of lines removed.
 
