@@ -3,7 +3,8 @@
 Each record is a gzip member of its own. The reader checks every member, record
 header, length and payload digest. Where a check fails it looks for the next place
 at which a valid member or version line begins, goes on from there, and reports the
-bytes between as a gap.
+bytes between as a gap. The same holds inside a member of several records, and a
+damaged member gives the records it holds up to the fault.
 """
 
 from __future__ import annotations
@@ -91,18 +92,28 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
     writer.option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
 
 
-def inflated(data: memoryview, start: int) -> tuple[bytes, int] | None:
-    """Content of the gzip member at ``start`` and where it ends; None if it is damaged."""
+def inflated(data: memoryview, start: int) -> tuple[bytes, int | None]:
+    """Content of the gzip member at ``start`` and where it ends.
+
+    Of a damaged or cut member, the content up to the fault, and None.
+    """
     unpack, out, at = zlib.decompressobj(31), [], start
-    try:
-        while not unpack.eof:
-            piece = data[at : at + 65536]
-            if not len(piece):
-                return None
+    while not unpack.eof:
+        piece = data[at : at + 65536]
+        if not len(piece):
+            return b"".join(out), None
+        before = unpack.copy()
+        try:
             out.append(unpack.decompress(piece))
-            at += len(piece)
-    except zlib.error:
-        return None
+        except zlib.error:
+            # A failed call gives nothing, so the piece is read again byte by byte.
+            try:
+                for i in range(len(piece)):
+                    out.append(before.decompress(piece[i : i + 1]))
+            except zlib.error:
+                pass
+            return b"".join(out), None
+        at += len(piece)
     return b"".join(out), at - len(unpack.unused_data)
 
 
@@ -141,9 +152,29 @@ def parsed(data: bytes, start: int) -> tuple[dict, int] | str:
     return row | {"payload": payload}, end + 4
 
 
+def contained(content: bytes) -> Iterator[dict]:
+    """All records of a member's content, and a row of type ``gap`` for each stretch between."""
+    at, why = 0, None
+    while at < len(content):
+        result = parsed(content, at)
+        if isinstance(result, str):
+            why = why or result
+            line = VERSION.search(content, at + 1)
+            at = line.start() if line else len(content)
+        else:
+            if why:
+                yield {"type": "gap", "problem": why}
+            why = None
+            yield result[0]
+            at = result[1]
+    if why:
+        yield {"type": "gap", "problem": why}
+
+
 def records_of(data: bytes) -> Iterator[dict]:
     """All records of an archive's bytes and, as rows of type ``gap``, what lies between."""
     view, at, lost, why = memoryview(data), 0, None, None
+    salvaged: set[str] = set()
 
     def gap(end: int) -> Iterator[dict]:
         if lost is not None and end > lost:
@@ -151,36 +182,40 @@ def records_of(data: bytes) -> Iterator[dict]:
 
     while at < len(data):
         found: list[dict] = []
-        problem = None
+        problem = end = None
         if data.startswith(GZIP, at):
-            content = inflated(view, at)
-            problem = "damaged member" if content is None else None
-            end, inner = (content[1], 0) if content else (at, 0)
-            while content and inner < len(content[0]) and not problem:
-                result = parsed(content[0], inner)
-                if isinstance(result, str):
-                    problem = result
-                else:
-                    found.append(result[0] | {"start": at, "bytes": end - at})
-                    inner = result[1]
+            content, end = inflated(view, at)
+            found = list(contained(content))
+            if end is None:
+                problem = "damaged member"
+            if all(r["type"] == "gap" for r in found):
+                problem = problem or (found[0]["problem"] if found else None)
+                found = []
+            elif problem:
+                found = [{"problem": problem} | r for r in found]
+                salvaged.update(r["record_id"] for r in found if r["type"] != "gap")
         else:
             result = parsed(data, at)
             if isinstance(result, str):
                 problem = result
             else:
                 end = result[1]
-                found.append(result[0] | {"start": at, "bytes": end - at})
+                # A damaged member that is stored without compression shows its records again.
+                found = [result[0]] if result[0]["record_id"] not in salvaged else []
         if problem:
-            if lost is None:
-                lost, why = at, problem
             places = [data.find(GZIP, at + 1)]
             if line := VERSION.search(data, at + 1):
                 places.append(line.start())
-            at = min([p for p in places if p >= 0], default=len(data))
+            end = min([p for p in places if p >= 0], default=len(data))
+        if problem and not found:
+            if lost is None:
+                lost, why = at, problem
         else:
             yield from gap(at)
-            lost, at = None, end
-        yield from found
+            lost = None
+        for row in found:
+            yield row | {"start": at, "bytes": end - at}
+        at = end
     yield from gap(len(data))
 
 
@@ -194,9 +229,10 @@ ROW = pa.schema(
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the archives in ``folder``, gzipped or plain.
 
-    ``file``, ``start`` and ``bytes`` tell where a row comes from. Rows of type
-    ``gap`` are bytes in which no valid record begins, with the ``problem`` met
-    first. ``payload_bytes`` and ``digest`` are those of the whole payload, also for
+    ``file``, ``start`` and ``bytes`` tell where a row comes from; rows from inside a
+    gzip member have those of the member. Rows of type ``gap`` are bytes in which no
+    valid record begins, with the ``problem`` met first. Records of a damaged member
+    have a ``problem`` too, as only their own checks vouch for them. ``payload_bytes`` and ``digest`` are those of the whole payload, also for
     revisits, which hold none. A file is read by one task and must fit its memory.
     """
 
