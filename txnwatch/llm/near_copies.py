@@ -33,7 +33,7 @@ from txnwatch.llm.components import connected_components
 from txnwatch.llm.textscan import mix, pieces, short_batches, white_space, words
 from txnwatch.session import run_dir
 
-SIZE, NEAR, SAME = 0, 1, 2
+SIZE, NEAR, SAME, OWN = 0, 1, 2, 5
 #: Keys held in a task before they are combined and sent.
 HELD_KEYS = 300_000
 #: A tile's block holds at most so many documents and about so many shingles.
@@ -211,7 +211,10 @@ def _signer(width: int, percent: int, buckets: int):
 
 
 def _gather(table: pa.Table) -> pa.Table:
-    """One bucket: ids that share a key become pairs; what was settled before passes through."""
+    """One bucket: ids that share a key become pairs; what was settled before passes through.
+
+    The smallest id of each distinct set stands for it, and is given as ``OWN``.
+    """
     what = table.column("what").to_numpy()
     a, b = table.column("a").to_pylist(), table.column("b").to_pylist()
 
@@ -222,8 +225,10 @@ def _gather(table: pa.Table) -> pa.Table:
 
     out = [(SIZE, *of(SIZE))]
     for kind in (NEAR, SAME):
-        _, _, low, high = combined(*of(kind, np.uint64))
+        _, least, low, high = combined(*of(kind, np.uint64))
         out += [(kind, low, high), (kind, *of(kind + 2))]
+    least = np.unique(least)
+    out.append((OWN, least, least))
     return pa.table(
         {
             "what": np.concatenate([np.full(len(x), k, np.int32) for k, x, _ in out]),
@@ -290,12 +295,15 @@ def _tile_linker(width: int, percent: int):
 
 
 def _tiles(links: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
-    """The tiles each distinct set takes part in: columns ``id`` and ``tile``."""
-    copies = links.where(F.col("what") == SAME).select(F.col("b").alias("id")).distinct()
-    sizes = links.where(F.col("what") == SIZE).groupBy(F.col("a").alias("id")).agg(F.max("b").alias("n"))
+    """The tiles each distinct set takes part in: columns ``id`` and ``tile``.
+
+    An id with sets of several sizes takes part once for each size.
+    """
+    own = links.where(F.col("what") == OWN).select(F.col("a").alias("id"))
+    sizes = links.where((F.col("what") == SIZE) & (F.col("b") > 0)).select(F.col("a").alias("id"), F.col("b").alias("n")).distinct()
     width = math.log(100 / percent) * 1.0001
     members = (
-        clusters.join(copies, "id", "left_anti")
+        clusters.join(own, "id", "left_semi")
         .join(sizes, "id")
         .withColumn("band", F.floor(F.log("n") / width).cast("int"))
     )
@@ -325,7 +333,7 @@ def _tiles(links: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
         others(1, lambda j: name(band, block, band + 1, j.cast("bigint"))),
         others(-1, lambda j: name(band - 1, j.cast("bigint"), band, block)),
     )
-    return placed.select("id", F.explode(F.when(F.col("small"), F.array(F.xxhash64("component"))).otherwise(every)).alias("tile"))
+    return placed.select("id", F.explode(F.when(F.col("small"), F.array(F.xxhash64("component"))).otherwise(every)).alias("tile")).distinct()
 
 
 def near_copy_groups(
