@@ -8,7 +8,7 @@ next one, so a lost executor never costs more than one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnwatch.llm import decontaminate, jobs, line_repeats, near_copies, packing, toxicity
@@ -28,18 +28,30 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: st
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns) if "n_chars" in docs.columns else kept
 
 
+def row_key(docs: DataFrame) -> Column:
+    """The document's id or, without one, a hash of its text that sorts before any usual id."""
+    low = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(-(1 << 63))
+    return F.coalesce(docs["doc_id"].cast("long"), low)
+
+
 def one_of_each_near_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document of smallest id of each group of near copies, and all without an id."""
-    groups = near_copies.near_copy_groups(docs)
+    """The document of smallest id of each group of near copies; one without an id comes first.
+
+    Texts without words are no copies of each other and all stay.
+    """
+    nameless = F.col("doc_id").isNull() & F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False))
+    docs = docs.where(~nameless).union(docs.where(nameless).dropDuplicates(["text"]))
+    groups = near_copies.near_copy_groups(docs.select(row_key(docs).alias("doc_id"), "text"))
     others = groups.where("id <> component").select(F.col("id").alias("_copy"))
-    return docs.join(others, docs["doc_id"] == others["_copy"], "left_anti")
+    return docs.join(others, row_key(docs) == others["_copy"], "left_anti")
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents of which less than a twentieth stands in the benchmark."""
-    hits = decontaminate.benchmark_hits(docs, read_table(spark, data_dir, "benchmark"))
+    """Documents, with or without an id, of which less than a twentieth stands in the benchmark."""
+    keyed = docs.select(row_key(docs).alias("doc_id"), "text")
+    hits = decontaminate.benchmark_hits(keyed, read_table(spark, data_dir, "benchmark"))
     found = hits.where(decontaminate.contaminated()).select(F.col("id").alias("_found"))
-    return docs.join(found, docs["doc_id"] == found["_found"], "left_anti")
+    return docs.join(found, row_key(docs) == found["_found"], "left_anti")
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

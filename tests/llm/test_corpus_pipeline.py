@@ -27,3 +27,17 @@ def test_stages_with_odd_documents(spark, corpus_dir, odd_docs):
         out = stage(spark, odd_docs, corpus_dir)
         assert out.count() > 0 and (name == "packing" or out.columns == odd_docs.columns)
         assert stage(spark, odd_docs.limit(0), corpus_dir).count() == 0
+
+
+def test_documents_without_an_id_are_judged(spark, corpus_dir):
+    """Made-up documents: copies and benchmark text without an id go like any others."""
+    item = spark.read.parquet(f"{corpus_dir}/benchmark.parquet").where("size(split(text, ' ')) > 20").first().text
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = [(None, text), (None, text), (7, text + " end"), (None, "other words"), (8, "more words"), (None, ""), (None, ""), (None, None)]
+    stages = dict(corpus_pipeline.STAGES)
+    left = stages["near copies"](spark, spark.createDataFrame(rows, "doc_id long, text string"), corpus_dir)
+    want = [(None, text), (None, "other words"), (8, "more words"), (None, ""), (None, ""), (None, None)]
+    assert sorted(map(tuple, left.collect()), key=repr) == sorted(want, key=repr)
+    docs = spark.createDataFrame([(None, item), (None, text), (None, text), (1, item), (2, text)], "doc_id long, text string")
+    left = stages["benchmark decontamination"](spark, docs, corpus_dir)
+    assert sorted(map(tuple, left.collect()), key=repr) == sorted([(None, text), (None, text), (2, text)], key=repr)
