@@ -7,7 +7,9 @@ The machine learns from labelled texts alone. A text is a bag of words of which
 at least is toxic if the text is; landmark words span the kernel's space (Nyström),
 and a linear support vector machine in that space separates toxic words from others.
 Since the kernel is a dot product of letter-triple weights, the trained machine is
-one table over letter triples, and scoring a word is a few look-ups.
+one table over letter triples, and scoring a word is a few look-ups. Triples of
+letters other than a to z share the table's end by their hashes, so the machine learns
+from labelled texts in any script.
 """
 
 from __future__ import annotations
@@ -26,7 +28,9 @@ from pyspark.sql import functions as F
 
 from txnwatch.llm.textscan import pieces, short_batches, white_space, words
 
-LETTERS = 27  # 0 is padding, 1 to 26 are a to z
+LETTERS = 27  # 0 is padding, 1 to 26 are a to z; letters of other scripts have larger codes
+HASHED_BITS = 15  # of the places for triples with other letters
+TRIPLES = LETTERS**3 + (1 << HASHED_BITS)
 SPAN = 7  # letters from the first to the last of a triple at most
 DECAY = 0.7  # per letter of a triple's span
 LONGEST = 24  # longer words are read in overlapping windows
@@ -37,14 +41,39 @@ REMEMBERED = 1_000_000
 STEPS = [(i, j) for i in range(1, SPAN - 1) for j in range(i + 1, SPAN)]
 
 
+#: Letters and vowel signs of scripts other than Latin, and those written without spaces.
+OTHER_LETTERS = re.compile(r"[^\W\d_]|[\u0900-\u109f\u1780-\u17d3]")
+UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17d3\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]+")
+
+
 def letters(word: str) -> str:
-    """The word's letters a to z: accents dropped, look-alikes read, the rest left out."""
+    """The word's letters: accents dropped, look-alikes read, the rest left out.
+
+    A word is read in the script most of its letters are in, a to z or any other, so
+    letters borrowed from another script do not hide it.
+    """
     word = word.strip(".,;:!?\"'()")
     if word.isascii() and word.isalpha():
         return word.lower()
     if any(map(str.isdigit, word)) or not word.isalnum():
         word = "".join(LOOKALIKES.get(c, c) for c in word) if any(map(str.isalpha, word)) else ""
-    return re.sub("[^a-z]+", "", unicodedata.normalize("NFD", word.lower().replace("ß", "s")))
+    word = unicodedata.normalize("NFD", word.lower().replace("ß", "s"))
+    latin = re.sub("[^a-z]+", "", word)
+    if word.isascii():
+        return latin
+    other = "".join(c for c in word if c >= "\u0370" and OTHER_LETTERS.match(c))
+    return other if len(other) > len(latin) else latin
+
+
+def readings(word: str) -> list[str]:
+    """The word's letters; of a run written without spaces, those of every two neighbours.
+
+    Each sign of such a run counts as three letters, as two of them may be a word.
+    """
+    if word.isascii() or not (runs := UNSPACED.findall(word)):
+        return [letters(word)]
+    pairs = {run[i : i + 2] for run in runs for i in range(max(1, len(run) - 1))}
+    return [letters(UNSPACED.sub(" ", word)), *sorted("".join(c * 3 for c in pair) for pair in pairs)]
 
 
 def coded(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -59,16 +88,23 @@ def coded(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
                 rows.append(s[k : k + LONGEST])
                 owner.append(i)
     width = max([3, *map(len, rows)])
-    raw = np.frombuffer("".join(r.ljust(width, "`") for r in rows).encode(), np.uint8).reshape(-1, width)
-    return (raw - 96).astype(np.int32), np.array(owner, np.int64)
+    text = "".join(r.ljust(width, "`") for r in rows)
+    raw = np.frombuffer(text.encode(), np.uint8) if text.isascii() else np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    return (raw.reshape(-1, width) - 96).astype(np.int32), np.array(owner, np.int64)
 
 
 def triples(codes: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
     """Letter triples of all rows (0 where one is padding), for each way to skip letters."""
+    mixed = codes.size and codes.max() >= LETTERS
     for i, j in STEPS:
         if j < codes.shape[1]:
             a, b, c = codes[:, : codes.shape[1] - j], codes[:, i : codes.shape[1] - j + i], codes[:, j:]
-            yield np.where(c > 0, (a * LETTERS + b) * LETTERS + c, 0), DECAY ** (j - 2)
+            place = (a * LETTERS + b) * LETTERS + c
+            if mixed:
+                x, y, z = (v.astype(np.uint32) for v in (a, b, c))
+                hashed = (((x * 2654435761 ^ y) * 2246822519 ^ z) * 3266489917) >> (32 - HASHED_BITS)
+                place = np.where((a >= LETTERS) | (b >= LETTERS) | (c >= LETTERS), LETTERS**3 + hashed.astype(np.int32), place)
+            yield np.where(c > 0, place, 0), DECAY ** (j - 2)
 
 
 def lengths(codes: np.ndarray) -> np.ndarray:
@@ -87,7 +123,7 @@ def kernel(codes: np.ndarray, table: np.ndarray) -> np.ndarray:
 def landmark_table(landmarks: list[str]) -> np.ndarray:
     codes, owner = coded(landmarks)
     norm = lengths(codes)
-    table = np.zeros((LETTERS**3, len(landmarks)))
+    table = np.zeros((TRIPLES, len(landmarks)))
     for at, weight in triples(codes):
         np.add.at(table, (at, owner[:, None]), weight / norm[:, None])
     table[0] = 0
@@ -157,8 +193,8 @@ def varied(strings: list[str], most: int) -> list[str]:
 
 def fit(texts: list[str | None], toxic: list[int], landmarks: int = 128) -> Machine:
     """Train on labelled texts. Without a word that marks toxic texts, all score low."""
-    read = lru_cache(maxsize=None)(letters)
-    bags = [sorted({s for s in map(read, (t or "").lower().split()) if len(s) > 2} | set(spaced_out(t or ""))) for t in texts]
+    read = lru_cache(maxsize=None)(readings)
+    bags = [sorted({s for w in (t or "").lower().split() for s in read(w) if len(s) > 2} | set(spaced_out(t or ""))) for t in texts]
     y = np.array(toxic, float)
     rate = y.mean() if len(y) else 0.0
     in_toxic, in_all = Counter(), Counter()
@@ -171,7 +207,7 @@ def fit(texts: list[str | None], toxic: list[int], landmarks: int = 128) -> Mach
     surprise = lambda s: in_toxic[s] * np.log(max(share[s], 1e-9) / max(rate, 1e-9))
     marks = sorted((s for s in share if share[s] > max(0.6, 1 - (1 - rate) / 2) and surprise(s) > 6), key=lambda s: (-surprise(s), s))
     if not marks:
-        return Machine(np.zeros(LETTERS**3), -1.0, np.array([np.log(max(rate, 1e-3) / max(1 - rate, 1e-3)), 0.0]))
+        return Machine(np.zeros(TRIPLES), -1.0, np.array([np.log(max(rate, 1e-3) / max(1 - rate, 1e-3)), 0.0]))
     plain = sorted(s for s, n in in_all.items() if not in_toxic[s] and n > 0)
     pick = np.random.default_rng(7)
     others = [plain[i] for i in pick.permutation(len(plain))[:3000]]
@@ -221,11 +257,13 @@ class TextScorer:
         new = np.flatnonzero(~np.isin(hashes, self.known, assume_unique=True))
         if len(new):
             raw = w.data.tobytes()
-            strings = [letters(raw[s:e].decode(errors="replace")) for s, e in zip(w.starts[first[new]].tolist(), w.ends[first[new]].tolist())]
+            read = [readings(raw[s:e].decode(errors="replace")) for s, e in zip(w.starts[first[new]].tolist(), w.ends[first[new]].tolist())]
+            scores = np.full(len(read), -1.0)
+            np.maximum.at(scores, np.repeat(np.arange(len(read)), [len(r) for r in read]), self.machine.word_scores([s for r in read for s in r]))
             known = np.concatenate([self.known, hashes[new]])
             order = np.argsort(known)
             self.known = known[order]
-            self.scores = np.concatenate([self.scores, self.machine.word_scores(strings)])[order]
+            self.scores = np.concatenate([self.scores, scores])[order]
         each = self.scores[np.searchsorted(self.known, hashes)][inverse]
         owner = np.searchsorted(w.first, np.arange(len(each)), side="right") - 1
         full = np.flatnonzero(np.diff(w.first))
