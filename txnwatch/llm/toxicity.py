@@ -237,8 +237,11 @@ def fit(texts: list[str | None], toxic: list[int], landmarks: int = 128) -> Mach
 
 
 def spaced_out(text: str) -> list[str]:
-    """Words written one letter at a time: ``i d i o t``."""
-    return [letters(m) for m in re.findall(r"(?<!\S)(?:\S[ ._*-]+){3,}\S(?!\S)", text.lower())]
+    """Words written one letter at a time: ``i d i o t``.
+
+    A letter is never one of the signs between letters, so a text is read in linear time.
+    """
+    return [letters(m) for m in re.findall(r"(?<!\S)(?:[^\s._*-][ ._*-]++){3,}[^\s._*-](?!\S)", text.lower())]
 
 
 class TextScorer:
