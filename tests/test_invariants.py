@@ -9,7 +9,7 @@ from txnwatch.operators import ingest, rules, warehouse
 from txnwatch.plans import common
 from txnwatch.plans import warehouse as warehouse_jobs
 from txnwatch.session import run_dir
-from txnwatch.streaming import outputs, replay, sinks
+from txnwatch.streaming import outputs, replay
 
 
 def test_reconciliation_difference_is_the_high_spend_total(spark, sf001):
@@ -39,9 +39,10 @@ def test_stream_alerts_equal_batch_alerts_on_one_batch(spark):
     batch = rules.fraud_alerts(ingest.transactions(messages), "2026-01-30T12:00:00Z")
     out = run_dir(spark, "one-batch-stream")
     replay.land(messages, f"{out}/topic")
-    outputs.await_all([outputs.alerts(lambda: replay.read_stream(spark, f"{out}/topic"), f"{out}/sink", f"{out}/ck")])
-    stream = sinks.read_alert_sink(spark, f"{out}/sink")
+    outputs.start(replay.read_stream(spark, f"{out}/topic"), out, [outputs.ALERTS]).awaitTermination()
+    outputs.finish(spark, out, [outputs.ALERTS])
+    stream = outputs.read_output(spark, out, outputs.ALERTS)
     key = ["txn_id", "event_time", "amount", "fraud_type"]
     assert sorted(tuple(r) for r in stream.select(*key).collect()) == sorted(
-        tuple(r) for r in batch.where(F.col("amount").isNotNull()).select(*key).collect()
+        tuple(r) for r in batch.select(*key).collect()
     )

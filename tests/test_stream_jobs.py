@@ -42,18 +42,23 @@ def ids(df) -> list:
     return sorted(r.txn_id for r in df.select("txn_id").collect())
 
 
-def test_stream_ingest_job(spark, topic_dir):
-    assert ids(streams.stream_ingest(spark, topic_dir)) == ["a", "a", "b", "c", "d", "e", "f"]
+SPAN = 600  # one made-up batch per micro-batch
 
 
-def test_stream_rejects_job(spark, topic_dir):
-    got = sorted((r.msg_offset, r.reason) for r in streams.stream_rejects(spark, topic_dir).collect())
+def test_ingest_and_unbounded_dedupe(spark, topic_dir):
+    assert ids(streams.stream_ingest(spark, topic_dir, SPAN)) == ["a", "a", "b", "c", "d", "e", "f"]
+    assert ids(streams.stream_dedupe_unbounded(spark, topic_dir, SPAN)) == ["a", "b", "c", "d", "e", "f"]
+
+
+def test_rejects(spark, topic_dir):
+    got = sorted((r.msg_offset, r.reason) for r in streams.stream_rejects(spark, topic_dir, SPAN).collect())
     assert got == [(0, "not_json"), (1, "future_dated")]
 
 
-def test_stream_resume_equals_uninterrupted_run(spark, topic_dir):
-    resumed = streams.stream_resume(spark, topic_dir)
-    whole = streams.stream_alerts(spark, topic_dir)
+def test_resumed_run_equals_uninterrupted_run(spark, topic_dir):
+    resumed = streams.stream_resume(spark, topic_dir, SPAN, stop="2026-01-31T00:10:00Z")
+    whole = streams.stream_alerts(spark, topic_dir, SPAN)
+
     def key(df):
         return sorted((r.txn_id, r.event_time, r.fraud_type) for r in df.collect())
 
@@ -61,16 +66,22 @@ def test_stream_resume_equals_uninterrupted_run(spark, topic_dir):
     assert ids(whole) == ["a", "b"]
 
 
-def test_stream_monitor_job(spark, topic_dir):
-    alerts = streams.stream_monitor(spark, topic_dir)
-    assert ids(alerts) == ["a", "b"]
+def test_travel_rules_across_and_within_micro_batches(spark, topic_dir):
+    assert ids(streams.stream_travel_interval(spark, topic_dir, SPAN)) == ["a", "b"]
+    assert streams.stream_alerts_micro_batch(spark, topic_dir, SPAN).count() == 0
+
+
+def test_monitor_fills_all_sinks(spark, topic_dir):
+    got = {r.window_start.hour: tuple(r)[2:] for r in streams.stream_monitor(spark, topic_dir, SPAN).collect()}
+    assert got == {12: (6, 60, 6, 60, 0, 2, 1), 18: (1, 10, 1, 10, 0, 0, 0)}
 
 
-def test_stream_late_rows_job(spark, topic_dir):
-    assert ids(streams.stream_late_rows(spark, topic_dir)) == ["late"]
+def test_late_rows_job(spark, topic_dir):
+    assert ids(streams.stream_late_rows(spark, topic_dir, SPAN)) == ["late"]
 
 
-def test_stream_totals_and_warehouse_jobs(spark, topic_dir):
-    totals = {r.window_start.hour: r.txn_count for r in streams.stream_ingress_totals(spark, topic_dir).collect()}
+def test_totals_and_warehouses(spark, topic_dir):
+    totals = {r.window_start.hour: r.txn_count for r in streams.stream_ingress_totals(spark, topic_dir, SPAN).collect()}
     assert totals == {12: 6, 18: 1}
-    assert ids(streams.stream_warehouse(spark, topic_dir)) == ["a", "a", "b", "c", "d", "e", "f"]
+    assert ids(streams.stream_warehouse(spark, topic_dir, SPAN)) == ["a", "a", "b", "c", "d", "e", "f"]
+    assert ids(streams.stream_warehouse_all_fraud(spark, topic_dir, SPAN)) == ["a", "c", "d", "e", "f"]

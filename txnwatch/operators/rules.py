@@ -34,8 +34,12 @@ def _shift(ts: str, seconds: int) -> F.Column:
 
 
 def high_spend(tx: DataFrame, threshold: float = config.HIGH_SPEND_THRESHOLD) -> DataFrame:
-    """Transactions above ``threshold`` on the unrounded amount, labelled HIGH_SPEND."""
-    return tx.where(F.col("amount") > F.lit(float(threshold))).select(
+    """Transactions above ``threshold`` on the unrounded amount, labelled HIGH_SPEND.
+
+    NaN is asked for by name, as column statistics leave it out: by them alone, a cached
+    block whose other amounts are small would be skipped.
+    """
+    return tx.where(F.isnan("amount") | (F.col("amount") > F.lit(float(threshold)))).select(
         *TX, F.lit(config.HIGH_SPEND).alias("fraud_type")
     )
 

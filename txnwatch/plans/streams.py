@@ -1,230 +1,146 @@
-"""Streaming jobs over the stored topic, replayed one broker-time span per micro-batch.
+"""Streaming jobs over the stored topic, replayed one span of arrival time per micro-batch.
 
-Each job lands ``txn_messages`` as a file-backed topic under a fresh run
-folder, runs its streaming queries until the input is exhausted
-(``availableNow``), and returns what its sinks committed. On a live topic the
-same output functions run on ``sources.topic.read_kafka_stream`` with a
-processing-time trigger.
+Each job lands ``txn_messages`` as a file-backed topic in a new folder of the run, streams it
+until the input ends, and returns what its sinks hold. The span is a parameter and changes
+no result, only how many micro-batches there are. On a live topic the same outputs run on
+``sources.topic.read_kafka_stream`` with a processing-time trigger.
 """
 
 from __future__ import annotations
 
-import functools
-import math
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from txnwatch import config, schemas
+from txnwatch import config
+from txnwatch.functions.money import exact_amount, round_half_up
+from txnwatch.functions.time import bucket_start
 from txnwatch.plans import common
 from txnwatch.session import run_dir
-from txnwatch.streaming import outputs, replay, sinks
-
-
-
-ROWS_PER_STATE_PARTITION = 50_000
-ROCKSDB_FROM_ROWS_PER_BATCH = 1_000_000
-LOG_COMPACT_INTERVAL = 100
-
-
-def stream_settings(spark: SparkSession, rows_per_batch: float) -> dict[str, str]:
-    """Settings for a new stream; state settings are fixed in its checkpoint at first start.
-
-    Every micro-batch runs one task per state partition, so the count follows
-    the rows a batch carries (one partition per 50,000 rows, at most one per
-    core). Large batches keep their dedupe and window state in RocksDB, off
-    the JVM heap.
-    """
-    cores = max(1, spark.sparkContext.defaultParallelism)
-    parts = max(1, min(cores, math.ceil(rows_per_batch / ROWS_PER_STATE_PARTITION)))
-    settings = {
-        "spark.sql.shuffle.partitions": str(parts),
-        # File-source and file-sink logs rewrite every entry at each compaction;
-        # compacting every 100 batches instead of 10 keeps a long replay linear.
-        "spark.sql.streaming.fileSource.log.compactInterval": str(LOG_COMPACT_INTERVAL),
-        "spark.sql.streaming.fileSink.log.compactInterval": str(LOG_COMPACT_INTERVAL),
-    }
-    if rows_per_batch >= ROCKSDB_FROM_ROWS_PER_BATCH:
-        settings["spark.sql.streaming.stateStore.providerClass"] = (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        )
-    return settings
-
-
-def _stream_job(job):
-    """Run a stream job with state sized for its topic, restoring the
-    session's settings afterwards."""
-
-    @functools.wraps(job)
-    def run(spark: SparkSession, data_dir: str, *args, **kwargs) -> DataFrame:
-        span = kwargs.get("span_seconds", config.STREAM_BATCH_SPAN_SECONDS)
-        messages = common.messages(spark, data_dir)
-        lo, hi = replay.span_bounds(messages, span)
-        settings = stream_settings(spark, messages.count() / max(1, hi - lo + 1))
-        before = {k: spark.conf.get(k, None) for k in settings}
-        for k, v in settings.items():
-            spark.conf.set(k, v)
-        try:
-            return job(spark, data_dir, *args, **kwargs)
-        finally:
-            for k, v in before.items():
-                if v is None:
-                    spark.conf.unset(k)
-                else:
-                    spark.conf.set(k, v)
-
-    return run
-
-
-def _landed(spark: SparkSession, data_dir: str, job: str, span_seconds: int) -> tuple[str, callable]:
-    out = run_dir(spark, job)
-    replay.land(common.messages(spark, data_dir), f"{out}/topic", span_seconds)
-    return out, (lambda: replay.read_stream(spark, f"{out}/topic"))
-
-
-def _alerts(spark: SparkSession, out: str) -> DataFrame:
-    return sinks.read_alert_sink(spark, f"{out}/alert_sink")
-
-
-@_stream_job
-def stream_ingest(spark: SparkSession, data_dir: str, span_seconds: int = config.STREAM_BATCH_SPAN_SECONDS) -> DataFrame:
-    """Kept transactions of the streaming ingest (watermarked dedupe)."""
-    out, source = _landed(spark, data_dir, "stream-ingest", span_seconds)
-    outputs.await_all([outputs.ingest(source, f"{out}/st", f"{out}/checkpoints/st")])
-    return spark.read.schema(schemas.TRANSACTIONS).parquet(f"{out}/st")
-
-
-@_stream_job
-def stream_dedupe_unbounded(
-    spark: SparkSession, data_dir: str, span_seconds: int = config.STREAM_BATCH_SPAN_SECONDS
-) -> DataFrame:
-    """Kept transactions when each txn_id is remembered for the life of the stream."""
-    out, source = _landed(spark, data_dir, "stream-dedupe", span_seconds)
-    outputs.await_all([outputs.ingest(source, f"{out}/st", f"{out}/checkpoints/st", dedupe="unbounded")])
-    return spark.read.schema(schemas.TRANSACTIONS).parquet(f"{out}/st")
+from txnwatch.streaming import outputs, replay
 
+DAY = replay.DAY
 
-@_stream_job
-def stream_high_spend(spark: SparkSession, data_dir: str, span_seconds: int = config.STREAM_BATCH_SPAN_SECONDS) -> DataFrame:
-    """High-spend alerts emitted in their transaction's micro-batch."""
-    out, source = _landed(spark, data_dir, "stream-high-spend", span_seconds)
-    outputs.await_all(
-        [outputs.high_spend_alerts(source, f"{out}/alert_sink", f"{out}/checkpoints/alerts")]
-    )
-    return _alerts(spark, out)
 
+def run_stream(spark: SparkSession, folder: str, *wanted: outputs.Output, dedupe: str = "watermark") -> None:
+    """Stream what is landed in ``folder`` and not yet consumed into the outputs beside it."""
+    outputs.start(replay.read_stream(spark, f"{folder}/topic"), folder, wanted, dedupe).awaitTermination()
 
-@_stream_job
-def stream_alerts(spark: SparkSession, data_dir: str, span_seconds: int = config.STREAM_BATCH_SPAN_SECONDS) -> DataFrame:
-    """Both rules across micro-batches, delivered to the alert sink."""
-    out, source = _landed(spark, data_dir, "stream-alerts", span_seconds)
-    outputs.await_all([outputs.alerts(source, f"{out}/alert_sink", f"{out}/checkpoints/alerts")])
-    return _alerts(spark, out)
 
+def _replayed(spark: SparkSession, data_dir: str, span_seconds: int, *wanted: outputs.Output, dedupe: str = "watermark") -> str:
+    folder = run_dir(spark, wanted[0].name)
+    replay.land(common.messages(spark, data_dir), f"{folder}/topic", span_seconds)
+    run_stream(spark, folder, *wanted, dedupe=dedupe)
+    outputs.finish(spark, folder, wanted)
+    return folder
 
-@_stream_job
-def stream_alerts_micro_batch(
-    spark: SparkSession, data_dir: str, span_seconds: int = config.STREAM_BATCH_SPAN_SECONDS
-) -> DataFrame:
-    """Both rules inside each micro-batch only (pairs split across batches are missed)."""
-    out, source = _landed(spark, data_dir, "stream-alerts-mb", span_seconds)
-    outputs.await_all(
-        [outputs.micro_batch_alerts(source, f"{out}/alert_sink", f"{out}/checkpoints/alerts")]
-    )
-    return _alerts(spark, out)
 
+def _alerts(spark: SparkSession, folder: str, output: outputs.Output) -> DataFrame:
+    """All alerts raised, those that the sink's rules refuse included."""
+    return outputs.read_output(spark, folder, output).select(*config.ALERT_COLUMNS)
 
-@_stream_job
-def stream_travel_interval(
-    spark: SparkSession, data_dir: str, span_seconds: int = config.STREAM_BATCH_SPAN_SECONDS
-) -> DataFrame:
-    """Interval travel alerts across micro-batches, state bounded by the watermark."""
-    out, source = _landed(spark, data_dir, "stream-travel-interval", span_seconds)
-    outputs.await_all(
-        [outputs.travel_interval_alerts(source, f"{out}/alert_sink", f"{out}/checkpoints/travel")]
-    )
-    return _alerts(spark, out)
 
+def stream_ingest(spark: SparkSession, data_dir: str, span_seconds: int = DAY) -> DataFrame:
+    """Transactions that are neither late nor repeats."""
+    folder = _replayed(spark, data_dir, span_seconds, outputs.TRANSACTIONS)
+    return outputs.read_output(spark, folder, outputs.TRANSACTIONS)
 
-@_stream_job
-def stream_warehouse(spark: SparkSession, data_dir: str, span_seconds: int = config.STREAM_BATCH_SPAN_SECONDS) -> DataFrame:
-    """Committed content of the streaming warehouse, read through the sink's log."""
-    out, source = _landed(spark, data_dir, "stream-warehouse", span_seconds)
-    outputs.await_all([outputs.warehouse(source, f"{out}/validated", f"{out}/checkpoints/warehouse")])
-    return spark.read.schema(schemas.VALIDATED).parquet(f"{out}/validated")
 
+def stream_dedupe_unbounded(spark: SparkSession, data_dir: str, span_seconds: int = DAY) -> DataFrame:
+    """Transactions when each txn_id is remembered for the life of the stream."""
+    folder = _replayed(spark, data_dir, span_seconds, outputs.TRANSACTIONS, dedupe="unbounded")
+    return outputs.read_output(spark, folder, outputs.TRANSACTIONS)
 
-@_stream_job
-def stream_warehouse_all_fraud(
-    spark: SparkSession, data_dir: str, span_seconds: int = config.STREAM_BATCH_SPAN_SECONDS
-) -> DataFrame:
-    """Streaming warehouse without travel fraud either, rows released when their window is clean."""
-    out, source = _landed(spark, data_dir, "stream-warehouse-all-fraud", span_seconds)
-    outputs.await_all([outputs.warehouse_all_fraud(source, f"{out}/validated", f"{out}/checkpoints/warehouse")])
-    return spark.read.schema(schemas.VALIDATED).parquet(f"{out}/validated")
+
+def stream_high_spend(spark: SparkSession, data_dir: str, span_seconds: int = DAY) -> DataFrame:
+    """High-spend alerts, written in their transaction's micro-batch."""
+    folder = _replayed(spark, data_dir, span_seconds, outputs.HIGH_SPEND_ALERTS)
+    return _alerts(spark, folder, outputs.HIGH_SPEND_ALERTS)
+
+
+def stream_alerts(spark: SparkSession, data_dir: str, span_seconds: int = DAY) -> DataFrame:
+    """Both rules across micro-batches: high spend at once, travel when its bucket is complete."""
+    return _alerts(spark, _replayed(spark, data_dir, span_seconds, outputs.ALERTS), outputs.ALERTS)
+
+
+def stream_alerts_micro_batch(spark: SparkSession, data_dir: str, span_seconds: int = DAY) -> DataFrame:
+    """Both rules within each micro-batch, with no memory of earlier ones."""
+    return _alerts(spark, _replayed(spark, data_dir, span_seconds, outputs.MICRO_BATCH_ALERTS), outputs.MICRO_BATCH_ALERTS)
+
+
+def stream_travel_interval(spark: SparkSession, data_dir: str, span_seconds: int = DAY) -> DataFrame:
+    """Travel alerts for payments from two countries within ten minutes, across micro-batches."""
+    return _alerts(spark, _replayed(spark, data_dir, span_seconds, outputs.TRAVEL_INTERVAL_ALERTS), outputs.TRAVEL_INTERVAL_ALERTS)
+
+
+def stream_warehouse(spark: SparkSession, data_dir: str, span_seconds: int = DAY) -> DataFrame:
+    """The warehouse by date and hour, without high spend."""
+    return outputs.read_output(spark, _replayed(spark, data_dir, span_seconds, outputs.WAREHOUSE), outputs.WAREHOUSE)
+
+
+def stream_warehouse_all_fraud(spark: SparkSession, data_dir: str, span_seconds: int = DAY) -> DataFrame:
+    """The warehouse without travel fraud either: rows wait until their bucket is known to be clean."""
+    return outputs.read_output(spark, _replayed(spark, data_dir, span_seconds, outputs.WAREHOUSE_ALL_FRAUD), outputs.WAREHOUSE_ALL_FRAUD)
+
+
+def stream_ingress_totals(spark: SparkSession, data_dir: str, span_seconds: int = DAY) -> DataFrame:
+    """6-hour totals, each written once when its bucket is complete."""
+    return outputs.read_output(spark, _replayed(spark, data_dir, span_seconds, outputs.INGRESS_TOTALS), outputs.INGRESS_TOTALS)
+
+
+def stream_late_rows(spark: SparkSession, data_dir: str, span_seconds: int = DAY) -> DataFrame:
+    """Rows that the stream drops as late, kept for audit and repair."""
+    return outputs.read_output(spark, _replayed(spark, data_dir, span_seconds, outputs.LATE_ROWS), outputs.LATE_ROWS)
+
+
+def stream_rejects(spark: SparkSession, data_dir: str, span_seconds: int = DAY) -> DataFrame:
+    """Messages that the stream cannot use, with the reason."""
+    return outputs.read_output(spark, _replayed(spark, data_dir, span_seconds, outputs.REJECTS), outputs.REJECTS)
 
 
-@_stream_job
-def stream_ingress_totals(
-    spark: SparkSession, data_dir: str, span_seconds: int = config.STREAM_BATCH_SPAN_SECONDS
+def stream_resume(
+    spark: SparkSession, data_dir: str, span_seconds: int = DAY, stop: str = "2026-03-16T00:00:00Z"
 ) -> DataFrame:
-    """Closed 6-hour buckets appended to the totals sink."""
-    out, source = _landed(spark, data_dir, "stream-totals", span_seconds)
-    outputs.await_all([outputs.ingress_totals(source, f"{out}/bucket_totals", f"{out}/checkpoints/totals")])
-    return sinks.read_batches(spark, f"{out}/bucket_totals", schemas.BUCKET_TOTALS)
-
-
-@_stream_job
-def stream_late_rows(spark: SparkSession, data_dir: str, span_seconds: int = config.STREAM_BATCH_SPAN_SECONDS) -> DataFrame:
-    """Rows the ingest watermark drops as late, kept in a side table."""
-    out, source = _landed(spark, data_dir, "stream-late", span_seconds)
-    outputs.await_all(
-        [outputs.late_rows(source, f"{out}/late_rows", f"{out}/late_state", f"{out}/checkpoints/late")]
-    )
-    return sinks.read_batches(spark, f"{out}/late_rows", schemas.LATE_ROWS)
-
-
-@_stream_job
-def stream_rejects(spark: SparkSession, data_dir: str, span_seconds: int = config.STREAM_BATCH_SPAN_SECONDS) -> DataFrame:
-    """Dead letters of the stream: unparseable or clock-skewed messages."""
-    out, source = _landed(spark, data_dir, "stream-rejects", span_seconds)
-    outputs.await_all([outputs.rejects(source, f"{out}/rejects", f"{out}/checkpoints/rejects")])
-    return sinks.read_batches(spark, f"{out}/rejects", schemas.REJECTS)
-
-
-@_stream_job
-def stream_resume(spark: SparkSession, data_dir: str, span_seconds: int = config.STREAM_BATCH_SPAN_SECONDS) -> DataFrame:
-    """The alert stream run over the first half of the topic, stopped, then
-    restarted from its checkpoint over the whole topic; the alerts of both runs."""
-    out = run_dir(spark, "stream-resume")
-    messages = common.messages(spark, data_dir)
-    lo, hi = replay.span_bounds(messages, span_seconds)
-    mid = (lo + hi) // 2
-    first = replay.land(messages, f"{out}/first", span_seconds, last_span=mid, end_of_input=False)
-    rest = replay.land(messages, f"{out}/rest", span_seconds, first_span=mid + 1)
-    replay.move_files(spark, first, f"{out}/topic")
-
-    def source():
-        return replay.read_stream(spark, f"{out}/topic")
-
-    sink, ck = f"{out}/alert_sink", f"{out}/checkpoints/alerts"
-    outputs.await_all([outputs.alerts(source, sink, ck)])
-    replay.move_files(spark, rest, f"{out}/topic")
-    outputs.await_all([outputs.alerts(source, sink, ck)])
-    return _alerts(spark, out)
-
-
-@_stream_job
-def stream_monitor(spark: SparkSession, data_dir: str, span_seconds: int = config.STREAM_BATCH_SPAN_SECONDS) -> DataFrame:
-    """The whole streaming job: one topic feeding alerts, warehouse, 6-hour totals
-    and rejects, each query with its own checkpoint; returns the alert output."""
-    out, source = _landed(spark, data_dir, "stream-monitor", span_seconds)
-    ck = f"{out}/checkpoints"
-    outputs.await_all(
-        [
-            outputs.alerts(source, f"{out}/alert_sink", f"{ck}/alerts"),
-            outputs.warehouse(source, f"{out}/validated", f"{ck}/warehouse"),
-            outputs.ingress_totals(source, f"{out}/bucket_totals", f"{ck}/totals"),
-            outputs.rejects(source, f"{out}/rejects", f"{ck}/rejects"),
-        ]
-    )
-    return _alerts(spark, out)
+    """The alert job stopped at ``stop``, then started again from its checkpoint on the whole topic."""
+    folder, messages = run_dir(spark, "resumed-alerts"), common.messages(spark, data_dir)
+    replay.land(messages, f"{folder}/topic", span_seconds, before=stop)
+    run_stream(spark, folder, outputs.ALERTS)
+    replay.land(messages, f"{folder}/topic", span_seconds, since=stop)
+    run_stream(spark, folder, outputs.ALERTS)
+    outputs.finish(spark, folder, [outputs.ALERTS])
+    return _alerts(spark, folder, outputs.ALERTS)
+
+
+MONITORED = (outputs.ALERTS, outputs.TRANSACTIONS, outputs.WAREHOUSE, outputs.INGRESS_TOTALS, outputs.LATE_ROWS)
+
+
+def control_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """What the monitor's sinks hold of each 6-hour bucket of event time, side by side."""
+    width = config.METRICS_WINDOW_SECONDS
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    names = ("txn_count", "total_amount", "validated_count", "validated_amount", "high_spend_count", "travel_count", "late_count")
+
+    def part(output: outputs.Output, **figures) -> DataFrame:
+        start = F.col("window_start") if output is outputs.INGRESS_TOTALS else bucket_start("event_time", width).alias("window_start")
+        rest = {n: F.lit(0).cast(config.EXACT_SUM_TYPE) if n.endswith("amount") else none for n in names}
+        return outputs.read_output(spark, folder, output).select(start, *[c.alias(n) for n, c in (rest | figures).items()])
+
+    is_rule = lambda rule: F.when(F.col("fraud_type") == rule, one).otherwise(none)
+    parts = [
+        part(outputs.INGRESS_TOTALS, txn_count=F.col("txn_count"), total_amount=F.col("total_amount").cast(config.EXACT_SUM_TYPE)),
+        part(outputs.WAREHOUSE, validated_count=one, validated_amount=exact_amount("amount")),
+        part(outputs.ALERTS, high_spend_count=is_rule(config.HIGH_SPEND), travel_count=is_rule(config.IMPOSSIBLE_TRAVEL)),
+        part(outputs.LATE_ROWS, late_count=one),
+    ]
+    both = parts[0]
+    for more in parts[1:]:
+        both = both.unionByName(more)
+    figure = lambda n: round_half_up(F.sum(n)).cast(config.MONEY_TYPE) if n.endswith("amount") else F.sum(n)
+    sums = both.groupBy("window_start").agg(*[figure(n).alias(n) for n in names])
+    end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(width * 1_000_000))
+    return sums.select("window_start", end.alias("window_end"), *names)
+
+
+def stream_monitor(spark: SparkSession, data_dir: str, span_seconds: int = DAY) -> DataFrame:
+    """The whole streaming job: one reading of the topic fills the alert sink, the warehouse,
+    the totals log and the side table of late rows. Returns the control figures per bucket."""
+    return control_figures(spark, _replayed(spark, data_dir, span_seconds, *MONITORED))

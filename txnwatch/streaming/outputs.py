@@ -1,275 +1,231 @@
-"""The streaming outputs: each function starts one query and returns it.
+"""One stream of micro-batches feeding any number of outputs.
 
-All queries read a topic stream through ``source`` (a function returning a
-fresh streaming DataFrame of messages, so each query, and each side of a
-stream-stream join, has its own reader and state).
+``start`` judges each micro-batch once and hands the result to every output under the same
+batch id. An output keeps its own record of the micro-batches it holds, and what it carries
+from one to the next, so after a stop each goes on from where it was, and a stop
+between two outputs leaves no row out and none twice.
+
+An output that needs complete groups waits until no further row can belong to them, and then
+applies the same rules as the batch jobs. ``finish`` closes what is still open once the
+topic has ended; a stop alone closes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from txnwatch import config
+from txnwatch import config, schemas
 from txnwatch.functions.money import exact_amount, round_half_up
+from txnwatch.functions.time import bucket_start
 from txnwatch.operators import rules
+from txnwatch.operators import warehouse as wh
 from txnwatch.operators.ingest import TX
-from txnwatch.operators.warehouse import with_partitions
 from txnwatch.streaming import ingest as sti
 from txnwatch.streaming import sinks
 
-Source = Callable[[], DataFrame]
+MICROS = 1_000_000
+#: The batch id under which outputs write what only the end of the topic closes.
+LAST = (1 << 31) - 1
 
 
-def _start(df: DataFrame, checkpoint: str, trigger: dict | None, name: str, **kw) -> StreamingQuery:
-    w = df.writeStream.option("checkpointLocation", checkpoint).queryName(name)
-    w = w.trigger(**(trigger or {"availableNow": True}))
-    if "foreach_batch" in kw:
-        return w.foreachBatch(kw["foreach_batch"]).start()
-    w = w.format("parquet").option("path", kw["path"]).outputMode("append")
-    if kw.get("partition_by"):
-        w = w.partitionBy(*kw["partition_by"])
-    return w.start()
+@dataclass(frozen=True)
+class Batch:
+    """One judged micro-batch. No row to come is older than ``closed_after`` (microseconds);
+    ``closed_before`` is what that was one micro-batch earlier. None stands for no row yet."""
 
+    decoded: DataFrame
+    kept: DataFrame
+    late: DataFrame
+    closed_before: int | None
+    closed_after: int | None
 
-def st(source: Source, dedupe: str = "watermark") -> DataFrame:
-    return sti.transactions_stream(source(), dedupe=dedupe)
+    def closed(self, end: F.Column, limit: str = "closed_after") -> F.Column:
+        """Whether all rows up to ``end`` have arrived."""
+        value = getattr(self, limit)
+        return F.lit(False) if value is None else F.unix_micros(end) <= F.lit(value)
 
 
-def ingest(source: Source, path: str, checkpoint: str, trigger=None, dedupe: str = "watermark") -> StreamingQuery:
-    """Kept transactions (seven fields) to a Parquet file sink."""
-    rows = sti.real_rows(st(source, dedupe)).select(*TX)
-    return _start(rows, checkpoint, trigger, f"ingest-{dedupe}", path=path)
+@dataclass(frozen=True)
+class Output:
+    """A sink's name and schema, and how a micro-batch and what was carried make its rows.
 
+    ``rows`` returns the rows to write and those to carry (None for an output that carries
+    nothing).
+    """
 
-def rejects(source: Source, path: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    """Dead letters (unparseable or clock-skewed) appended per micro-batch, once per position."""
-    rows = sti.rejected(sti.classify(source()))
+    name: str
+    schema: T.StructType
+    rows: Callable[[Batch, DataFrame | None], tuple[DataFrame, DataFrame | None]]
+    carries: T.StructType | None = None
+    partition_by: tuple[str, ...] = ()
 
-    def sink(df: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(sinks.distinct_positions(df), path, batch_id)
 
-    return _start(rows, checkpoint, trigger, "rejects", foreach_batch=sink)
+def _later(column: F.Column | str, seconds: int) -> F.Column:
+    return F.timestamp_micros(F.unix_micros(column) + F.lit(seconds * MICROS))
 
 
-def high_spend_alert_rows(stream: DataFrame) -> DataFrame:
-    """Immediate high-spend alerts: no window, detected in the transaction's micro-batch."""
-    return rules.to_alert_rows(rules.high_spend(sti.real_rows(stream)), F.current_timestamp())
+TRANSACTIONS = Output("transactions", schemas.TRANSACTIONS, lambda batch, _: (batch.kept.select(*TX), None))
+LATE_ROWS = Output("late_rows", schemas.LATE_ROWS, lambda batch, _: (batch.late.select(*schemas.LATE_ROWS.fieldNames()), None))
+REJECTS = Output("rejects", schemas.REJECTS, lambda batch, _: (sti.rejects(batch.decoded), None))
+WAREHOUSE = Output("validated", schemas.VALIDATED, lambda batch, _: (wh.validated(batch.kept), None), partition_by=("date", "hour"))
 
+#: The alert sink holds accepted and refused rows apart, the latter with the column that breaks a rule.
+ALERT_SINK = T.StructType([*schemas.ALERTS.fields, T.StructField("reject_column", T.StringType()), T.StructField("accepted", T.BooleanType())])
 
-def _windowed(stream: DataFrame, seconds: int) -> DataFrame:
-    """Rows keyed by their 10-minute window, which becomes their only event-time
-    column; the row's own time is carried as a plain copy."""
-    return (
-        sti.real_rows(stream)
-        .withColumn("w", F.window("event_time", f"{seconds} seconds"))
-        .withColumn("event_time_copy", F.timestamp_micros(F.unix_micros("event_time")))
-        .drop("event_time")
-    )
 
+def _to_sink(flagged: DataFrame) -> DataFrame:
+    checked = rules.check_alert_rows(rules.to_alert_rows(flagged, F.current_timestamp()))
+    return checked.withColumn("accepted", F.col("reject_column").isNull())
 
-def _suspect_keys(stream: DataFrame, seconds: int) -> DataFrame:
-    """(user, window) with two or more non-null countries, emitted when the window closes."""
-    return (
-        sti.real_rows(stream)
-        .where(F.col("user_id").isNotNull())
-        .groupBy(F.col("user_id").alias("k_user"), F.window("event_time", f"{seconds} seconds").alias("k_w"))
-        .agg(F.min("country").alias("c_lo"), F.max("country").alias("c_hi"))
-        .where(F.col("c_lo") != F.col("c_hi"))
-        .select("k_user", "k_w")
-    )
 
+def _alert_output(name: str, rows, carries: T.StructType | None = None) -> Output:
+    def delivered(batch: Batch, carried: DataFrame | None):
+        flagged, left = rows(batch, carried)
+        return _to_sink(flagged), left
 
-def _restore_time(df: DataFrame) -> DataFrame:
-    return df.withColumnRenamed("event_time_copy", "event_time")
+    return Output(name, ALERT_SINK, delivered, carries, ("accepted",))
 
 
-def travel_alert_rows(source: Source, seconds: int = config.TRAVEL_WINDOW_SECONDS) -> DataFrame:
-    """Travel alerts across micro-batches: rows semi-joined to their closed suspect window."""
-    rows = _windowed(st(source), seconds)
-    keys = _suspect_keys(st(source), seconds)
-    flagged = rows.join(keys, (rows.user_id == keys.k_user) & (rows.w == keys.k_w), "left_semi")
-    flagged = _restore_time(flagged).withColumn("fraud_type", F.lit(config.IMPOSSIBLE_TRAVEL))
-    return rules.to_alert_rows(flagged.select(*TX, "fraud_type"), F.current_timestamp())
+def _closed_buckets(batch: Batch, carried: DataFrame, seconds: int) -> tuple[DataFrame, DataFrame]:
+    """Rows whose event-time bucket is complete, and the others."""
+    rows = carried.unionByName(batch.kept.select(*TX))
+    closed = batch.closed(_later(bucket_start("event_time", seconds), seconds))
+    return rows.where(closed), rows.where(~closed)
 
 
-def alerts(source: Source, sink_path: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    """Both rules across micro-batches: high spend at once, travel when its window closes.
+def _alerts(batch: Batch, carried: DataFrame):
+    complete, still_open = _closed_buckets(batch, carried, config.TRAVEL_WINDOW_SECONDS)
+    return rules.high_spend(batch.kept).unionByName(rules.travel_tumbling(complete)), still_open
 
-    Writes the alert sink (accepted rows) and its rejects under ``sink_path``.
-    """
-    feed = high_spend_alert_rows(st(source)).unionByName(travel_alert_rows(source))
-    return _start(feed, checkpoint, trigger, "alerts", foreach_batch=sinks.to_alert_sink(sink_path))
+
+def _travel_interval(batch: Batch, carried: DataFrame):
+    """A row is settled once everything up to ten minutes after it has arrived. Rows stay for
+    as long as one that is not settled may need them as a partner."""
+    gap = config.TRAVEL_WINDOW_SECONDS
+    rows = carried.unionByName(batch.kept.select(*TX))
+    settled = lambda limit: batch.closed(_later("event_time", gap + 1), limit)
+    flagged = rules.travel_interval(rows).where(settled("closed_after") & ~settled("closed_before"))
+    return flagged, rows.where(~batch.closed(_later("event_time", 2 * gap + 1)))
+
+
+def _without_fraud(batch: Batch, carried: DataFrame):
+    complete, still_open = _closed_buckets(batch, carried, config.TRAVEL_WINDOW_SECONDS)
+    suspect = rules.suspect_windows(complete).select("user_id", F.col("window_start").alias("bucket"))
+    clean = complete.withColumn("bucket", bucket_start("event_time", config.TRAVEL_WINDOW_SECONDS)).join(suspect, ["user_id", "bucket"], "left_anti")
+    return wh.validated(clean), still_open
 
 
-def high_spend_alerts(source: Source, sink_path: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    return _start(
-        high_spend_alert_rows(st(source)), checkpoint, trigger, "high-spend", foreach_batch=sinks.to_alert_sink(sink_path)
+OPEN_TOTALS = T.StructType(
+    [T.StructField("window_start", T.TimestampType()), T.StructField("total", T.DecimalType(38, 8)), T.StructField("txn_count", T.LongType())]
+)
+
+
+def _totals(batch: Batch, carried: DataFrame):
+    """Partial sums of open 6-hour buckets are carried, not their rows."""
+    width = config.METRICS_WINDOW_SECONDS
+    new = batch.kept.select(bucket_start("event_time", width).alias("window_start"), exact_amount("amount").alias("total"), F.lit(1).alias("txn_count"))
+    sums = carried.unionByName(new).groupBy("window_start").agg(F.sum("total").cast("decimal(38,8)").alias("total"), F.sum("txn_count").alias("txn_count"))
+    closed = batch.closed(_later("window_start", width))
+    totals = sums.where(closed).select(
+        "window_start",
+        _later("window_start", width).alias("window_end"),
+        round_half_up(F.coalesce("total", F.lit(0))).cast(config.MONEY_TYPE).alias("total_amount"),
+        "txn_count",
+        F.current_timestamp().alias("updated_at"),
     )
+    return totals, sums.where(~closed)
 
 
-def micro_batch_alerts(source: Source, sink_path: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    """Both rules evaluated inside each micro-batch only, with no memory of earlier batches."""
-    deliver = sinks.to_alert_sink(sink_path)
+ALERTS = _alert_output("alerts", _alerts, schemas.TRANSACTIONS)
+HIGH_SPEND_ALERTS = _alert_output("high_spend_alerts", lambda batch, _: (rules.high_spend(batch.kept), None))
+MICRO_BATCH_ALERTS = _alert_output("micro_batch_alerts", lambda batch, _: (rules.high_spend(batch.kept).unionByName(rules.travel_tumbling(batch.kept)), None))
+TRAVEL_INTERVAL_ALERTS = _alert_output("travel_interval_alerts", _travel_interval, schemas.TRANSACTIONS)
+WAREHOUSE_ALL_FRAUD = Output("validated_all_fraud", schemas.VALIDATED, _without_fraud, schemas.TRANSACTIONS, ("date", "hour"))
+INGRESS_TOTALS = Output("bucket_totals", schemas.BUCKET_TOTALS, _totals, OPEN_TOTALS)
 
-    def per_batch(df: DataFrame, batch_id: int) -> None:
-        tx = df.select(*TX)
-        deliver(rules.fraud_alerts(tx, F.current_timestamp()), batch_id)
 
-    return _start(sti.real_rows(st(source)), checkpoint, trigger, "alerts-micro-batch", foreach_batch=per_batch)
+def sink_path(folder: str, output: Output) -> str:
+    return f"{folder}/{output.name}"
 
 
-def travel_interval_alerts(
-    source: Source, sink_path: str, checkpoint: str, trigger=None,
-    gap_seconds: int = config.TRAVEL_WINDOW_SECONDS,
-) -> StreamingQuery:
-    """Same user, other country, within ``gap`` either way, across batches.
+def _carried_path(folder: str, name: str) -> str:
+    return f"{folder}/carried/{name}"
 
-    A stream-stream left semi join bounded by the watermark: each side keeps
-    rows only while a partner could still arrive, and each row is emitted once.
-    """
-    left = sti.real_rows(st(source)).where(F.col("user_id").isNotNull() & F.col("country").isNotNull()).alias("l")
-    right = (
-        sti.real_rows(st(source))
-        .where(F.col("user_id").isNotNull() & F.col("country").isNotNull())
-        .select(
-            F.col("user_id").alias("r_user"), F.col("country").alias("r_country"), F.col("event_time").alias("r_time")
-        )
-    )
-    gap = F.expr(f"INTERVAL {gap_seconds} SECONDS")
-    cond = (
-        (F.col("l.user_id") == F.col("r_user"))
-        & (F.col("l.country") != F.col("r_country"))
-        & (F.col("r_time") >= F.col("l.event_time") - gap)
-        & (F.col("r_time") <= F.col("l.event_time") + gap)
-    )
-    flagged = left.join(right, cond, "left_semi").select(*TX).withColumn("fraud_type", F.lit(config.IMPOSSIBLE_TRAVEL))
-    feed = rules.to_alert_rows(flagged, F.current_timestamp())
-    return _start(feed, checkpoint, trigger, "travel-interval", foreach_batch=sinks.to_alert_sink(sink_path))
-
-
-def warehouse(
-    source: Source, path: str, checkpoint: str, trigger=None, threshold: float = config.HIGH_SPEND_THRESHOLD
-) -> StreamingQuery:
-    """Non-high-spend rows appended to the date/hour partitioned Parquet sink (exactly once)."""
-    rows = sti.real_rows(st(source)).where(F.col("amount") <= F.lit(threshold)).select(*TX)
-    return _start(with_partitions(rows), checkpoint, trigger, "warehouse", path=path, partition_by=("date", "hour"))
-
-
-def warehouse_all_fraud(
-    source: Source, path: str, checkpoint: str, trigger=None,
-    threshold: float = config.HIGH_SPEND_THRESHOLD, seconds: int = config.TRAVEL_WINDOW_SECONDS,
-) -> StreamingQuery:
-    """Warehouse rows without any fraud: a row is released once its 10-minute
-    window has closed without becoming suspect (stream-stream left outer join
-    to the suspect windows, unmatched rows kept)."""
-    rows = _windowed(st(source), seconds).where(F.col("amount") <= F.lit(threshold))
-    keys = _suspect_keys(st(source), seconds)
-    joined = rows.join(keys, (rows.user_id == keys.k_user) & (rows.w == keys.k_w), "left_outer")
-    clean = _restore_time(joined.where(F.col("k_user").isNull())).select(*TX)
-    return _start(with_partitions(clean), checkpoint, trigger, "warehouse-all-fraud", path=path, partition_by=("date", "hour"))
-
-
-def ingress_totals(
-    source: Source, path: str, checkpoint: str, trigger=None, window_seconds: int = config.METRICS_WINDOW_SECONDS
-) -> StreamingQuery:
-    """6-hour totals, each bucket emitted once when the watermark closes it."""
-    rows = sti.real_rows(st(source))
-    totals = (
-        rows.groupBy(F.window("event_time", f"{window_seconds} seconds").alias("w"))
-        .agg(F.sum(exact_amount("amount")).alias("total"), F.count(F.lit(1)).alias("txn_count"))
-        .select(
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            round_half_up(F.coalesce(F.col("total"), F.lit(0))).cast(config.MONEY_TYPE).alias("total_amount"),
-            F.col("txn_count").cast("bigint").alias("txn_count"),
-        )
-    )
 
-    def sink(df: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(df.withColumn("updated_at", F.current_timestamp()), path, batch_id)
+def _carried(spark: SparkSession, folder: str, name: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """What was left by the micro-batch before."""
+    before = sinks.batch_folder(_carried_path(folder, name), batch_id - 1)
+    return spark.read.schema(schema).parquet(before) if batch_id else spark.createDataFrame([], schema)
+
 
-    return _start(totals, checkpoint, trigger, "ingress-totals", foreach_batch=sink)
+def _deliver(batch: Batch, folder: str, outputs: Sequence[Output], batch_id: int, follows: int) -> None:
+    """Give the micro-batch to every output that does not hold it yet."""
+    spark = batch.kept.sparkSession
+    for output in outputs:
+        if sinks.committed(spark, sink_path(folder, output), batch_id):
+            continue
+        carried = _carried(spark, folder, output.name, output.carries, follows) if output.carries else None
+        rows, left = output.rows(batch, carried)
+        if left is not None and batch_id != LAST:
+            sinks.write_batch(left, _carried_path(folder, output.name), batch_id)
+        sinks.write_batch(rows, sink_path(folder, output), batch_id, output.partition_by)
 
 
-def late_rows(
-    source: Source, path: str, state_path: str, checkpoint: str, trigger=None,
-    delay_seconds: int = config.WATERMARK_DELAY_SECONDS,
-) -> StreamingQuery:
-    """Side output of the rows the ingest watermark drops as late.
+def start(source: DataFrame, folder: str, outputs: Sequence[Output], dedupe: str = "watermark", trigger: dict | None = None) -> StreamingQuery:
+    """Start the stream: messages in order of arrival into all ``outputs`` under ``folder``.
 
-    Mirrors the watermark rule: in micro-batch k a row is late when its event
-    time is at or below the largest event time of batches up to k-2 minus the
-    delay (millisecond precision). The running maximum after each batch is a
-    one-line file in ``state_path``, so a restarted query continues from it.
-    One aggregate per batch finds both the batch maximum and whether any row
-    is late; late rows are written only when there are some.
+    With ``dedupe="unbounded"`` an id is remembered for the life of the stream, else until
+    the latest event time is 30 minutes past it.
     """
-    rows = sti.accepted(sti.classify(source()))
-
-    def sink(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        seen = _read_max(spark, state_path, batch_id - 2)
-        threshold_us = None if seen is None else (seen - delay_seconds * 1000) * 1000
-        is_late = ~F.col(sti.MARK) & (F.unix_micros("event_time") <= F.lit(threshold_us))
-        rows_now = df.persist()
-        stats = rows_now.agg(
-            F.max(F.floor(F.unix_micros("event_time") / 1000)).alias("m"),
-            F.count(F.when(is_late, 1)).alias("n_late"),
-        ).first()
-        current = max([v for v in (_read_max(spark, state_path, batch_id - 1), stats["m"]) if v is not None], default=None)
-        _write_max(spark, state_path, batch_id, current)
-        if threshold_us is not None and stats["n_late"] > 0:
-            late = rows_now.where(is_late).select("topic_partition", "msg_offset", "broker_time", "txn_id", "event_time")
-            sinks.write_batch(late, path, batch_id)
-        rows_now.unpersist()
-
-    return _start(rows, checkpoint, trigger, "late-rows", foreach_batch=sink)
-
-
-def _max_file(spark: SparkSession, state_path: str, batch_id: int):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{state_path.rstrip('/')}/{batch_id}")
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _read_max(spark: SparkSession, state_path: str, batch_id: int):
-    """Running maximum (epoch ms) after ``batch_id``; None before the first batch or for no rows."""
-    if batch_id < 0:
-        return None
-    p, fs = _max_file(spark, state_path, batch_id)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip()
-    finally:
-        stream.close()
-    return int(text) if text else None
-
-
-def _write_max(spark: SparkSession, state_path: str, batch_id: int, value) -> None:
-    p, fs = _max_file(spark, state_path, batch_id)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(("" if value is None else str(int(value))).encode("utf-8")))
-    finally:
-        out.close()
-
-
-def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for every query; if one fails, stop the others and raise its error."""
-    pending = list(queries)
-    while pending:
-        for q in list(pending):
-            try:
-                if q.awaitTermination(1):
-                    pending.remove(q)
-            except Exception:
-                for other in queries:
-                    if other is not q and other.isActive:
-                        other.stop()
-                raise
+    ids = _carried_path(folder, "ids")
+    delay = config.WATERMARK_DELAY_SECONDS * MICROS
+
+    latest_seen: dict[int, int | None] = {}
+
+    def process(decoded: DataFrame, batch_id: int) -> None:
+        spark = decoded.sparkSession
+        known = _carried(spark, folder, "ids", sti.CARRIED, batch_id) if dedupe == "watermark" else sinks.read_batches(spark, ids, sti.CARRIED)
+        # After a start the table knows the latest event time, later on this process does.
+        before = latest_seen[batch_id] if batch_id in latest_seen else known.agg(F.max("seen_micros")).first()[0]
+        arrived = sti.arrivals(decoded).persist()
+        rows = sti.with_lateness(arrived, before).persist()
+        seen = max((x for x in (before, rows.agg(F.max(F.unix_micros("event_time"))).first()[0]) if x is not None), default=None)
+        on_time = rows.where(~F.col("late"))
+        kept = (sti.first_of_each_id(on_time, known.where("seen_micros is null")) if dedupe == "unbounded" else sti.without_repeats(on_time, known)).persist()
+        closed = [None if x is None else x - delay for x in (before, seen)]
+        _deliver(Batch(decoded, kept, rows.where("late"), *closed), folder, outputs, batch_id, batch_id)
+        latest = spark.range(1).select(F.lit(None).cast("string").alias("txn_id"), F.lit(None).cast("timestamp").alias("kept_time"), F.lit(seen).cast("long").alias("seen_micros"))
+        new = kept.select("txn_id", F.col("event_time").alias("kept_time"), F.lit(None).cast("long").alias("seen_micros"))
+        if dedupe == "watermark":
+            new = known.where("seen_micros is null and kept_time is not null").unionByName(new)
+            new = new.where(F.unix_micros("kept_time") >= F.lit((seen or 0) - sti.REMEMBERED_SECONDS * MICROS))
+        sinks.write_batch(new.unionByName(latest), ids, batch_id)
+        latest_seen[batch_id + 1] = seen
+        for held in (kept, rows, arrived):
+            held.unpersist()
+
+    writer = sti.classified(source).writeStream.option("checkpointLocation", f"{folder}/checkpoints/topic").foreachBatch(process)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def finish(spark: SparkSession, folder: str, outputs: Sequence[Output]) -> None:
+    """Close everything that is still open, after the last message of the topic."""
+    done = sinks.batches(spark, _carried_path(folder, "ids"))
+    if not done:
+        return
+    before = _carried(spark, folder, "ids", sti.CARRIED, done[-1] + 1).agg(F.max("seen_micros")).first()[0]
+    nothing = spark.createDataFrame([], T.StructType([*schemas.MESSAGES.fields[:3], *schemas.TRANSACTIONS.fields]))
+    closed_before = None if before is None else before - config.WATERMARK_DELAY_SECONDS * MICROS
+    batch = Batch(nothing, nothing, nothing, closed_before, (1 << 63) - 1)
+    _deliver(batch, folder, [o for o in outputs if o.carries], LAST, done[-1] + 1)
+
+
+def read_output(spark: SparkSession, folder: str, output: Output) -> DataFrame:
+    """Everything that an output holds."""
+    return sinks.read_batches(spark, sink_path(folder, output), output.schema)

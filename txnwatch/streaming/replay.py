@@ -1,178 +1,62 @@
-"""A stored topic replayed as a file stream, one micro-batch per broker-time span.
+"""A stored topic replayed as a file stream, one span of arrival time per micro-batch.
 
-Production reads the topic from Kafka (``sources.topic.read_kafka_stream``).
-To replay a stored copy with the same micro-batch structure, the messages
-are landed as one Parquet file per aligned span of arrival time and read with
-``maxFilesPerTrigger=1``, so each micro-batch holds one span. Every span
-between the first and the last arrival gets a file, empty spans a heartbeat
-row, so the watermark advances one span per batch as it would on a live
-topic. A last file holds an end-of-input marker whose far-future event time
-moves the watermark past every window, closing them all once input ends.
+Production reads the topic from Kafka (``sources.topic.read_kafka_stream``). A stored copy
+is landed as Parquet with the same number of files for every span, and read with that many
+files per trigger. The stream takes files by their modification time, so landing sets it to
+the end of the file's span; this needs a file system that keeps such times.
 """
 
 from __future__ import annotations
 
-import uuid
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnwatch import config
-
-MESSAGE = "message"
-HEARTBEAT = "heartbeat"
-END = "end"
-
-# Event time given to the end-of-input marker: far beyond any real event.
-END_OF_INPUT_TIME = datetime(2200, 1, 1, tzinfo=timezone.utc)
-
-LANDED = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),
-        T.StructField("topic_partition", T.IntegerType()),
-        T.StructField("msg_offset", T.LongType()),
-        T.StructField("broker_time", T.TimestampType()),
-        T.StructField("value", T.BinaryType()),
-    ]
-)
-
+from txnwatch import schemas
+from txnwatch.operators.ingest import POSITION
 
-def _span(seconds: int) -> F.Column:
-    return F.floor(F.unix_micros("broker_time") / F.lit(seconds * 1_000_000))
+DAY = 86_400
+#: Files of one span: how many tasks read a micro-batch. More for topics of many GB a span.
+FILES_PER_SPAN = 4
 
-
-def span_bounds(messages: DataFrame, span_seconds: int = config.STREAM_BATCH_SPAN_SECONDS) -> tuple[int, int]:
-    row = messages.agg(F.min(_span(span_seconds)).alias("lo"), F.max(_span(span_seconds)).alias("hi")).first()
-    return int(row["lo"]), int(row["hi"])
+LANDED = T.StructType(schemas.MESSAGES.fields + [T.StructField("span", T.LongType()), T.StructField("file", T.IntegerType())])
 
 
 def land(
-    messages: DataFrame,
-    folder: str,
-    span_seconds: int = config.STREAM_BATCH_SPAN_SECONDS,
-    first_span: int | None = None,
-    last_span: int | None = None,
-    end_of_input: bool = True,
-) -> list[str]:
-    """Land messages as ``folder/<span>.parquet`` files in span order.
-
-    Returns the file paths in the order a stream must read them. Only rows
-    with ``first_span <= span <= last_span`` are landed (all by default);
-    ``end_of_input`` appends the marker file after the last span.
-    """
-    spark = messages.sparkSession
-    lo, hi = span_bounds(messages, span_seconds)
-    lo = lo if first_span is None else first_span
-    hi = hi if last_span is None else last_span
-    data = messages.select(
-        _span(span_seconds).alias("span"),
-        F.lit(MESSAGE).alias("kind"),
-        "topic_partition",
-        "msg_offset",
-        "broker_time",
-        "value",
-    ).where(F.col("span").between(lo, hi))
-    last = hi + 1 if end_of_input else hi
-    beats = spark.range(lo, last + 1).select(
-        F.col("id").alias("span"),
-        F.when(F.col("id") > hi, F.lit(END)).otherwise(F.lit(HEARTBEAT)).alias("kind"),
-        F.lit(None).cast("int").alias("topic_partition"),
-        F.lit(None).cast("long").alias("msg_offset"),
-        F.timestamp_micros(F.col("id") * F.lit(span_seconds * 1_000_000)).alias("broker_time"),
-        F.lit(None).cast("binary").alias("value"),
-    )
-    staging = f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    data.unionByName(beats).repartition("span").write.partitionBy("span").parquet(staging)
-    return _flatten(spark, staging, folder)
-
-
-def _local_path(path: str) -> str | None:
-    """The OS path of a local-file-system location, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("///", "/", 1) if path.startswith("file:///") else path[len("file:"):]
-    return path if "://" not in path else None
-
-
-def _flatten(spark: SparkSession, staging: str, folder: str) -> list[str]:
-    """Move each span's one file to ``folder/<span>.parquet`` with rising modification times."""
-    local_stage, local_folder = _local_path(staging), _local_path(folder)
-    if local_stage is not None and local_folder is not None:
-        return _flatten_local(local_stage, local_folder)
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    stage_path = jvm.org.apache.hadoop.fs.Path(staging)
-    fs = stage_path.getFileSystem(conf)
-    found = []
-    for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{staging}/span=*/part-*")):
-        p = status.getPath()
-        found.append((int(p.getParent().getName().split("=", 1)[1]), p))
-    found.sort(key=lambda x: x[0])
-    out = []
-    base_ms = int(datetime.now(timezone.utc).timestamp() * 1000) - len(found) * 1000 - 60_000
-    for i, (span, p) in enumerate(found):
-        target = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{span:012d}.parquet")
-        fs.rename(p, target)
-        fs.setTimes(target, base_ms + i * 1000, -1)
-        out.append(target.toString())
-    fs.delete(stage_path, True)
-    return out
-
-
-def _flatten_local(staging: str, folder: str) -> list[str]:
-    """``_flatten`` on a local file system, with plain OS calls (one per file)."""
-    import glob
-    import os
-    import shutil
-
-    found = sorted(
-        (int(os.path.basename(os.path.dirname(p)).split("=", 1)[1]), p)
-        for p in glob.glob(os.path.join(staging, "span=*", "part-*"))
-    )
-    os.makedirs(folder, exist_ok=True)
-    base = datetime.now(timezone.utc).timestamp() - len(found) - 60
-    out = []
-    for i, (span, p) in enumerate(found):
-        target = os.path.join(folder, f"{span:012d}.parquet")
-        os.rename(p, target)
-        os.utime(target, (base + i, base + i))
-        out.append(target)
-    shutil.rmtree(staging)
-    return out
-
-
-def move_files(spark: SparkSession, files: list[str], folder: str) -> None:
-    """Move landed files (keeping their times) into the folder a stream reads."""
-    if _local_path(folder) is not None and all(_local_path(f) is not None for f in files):
-        import os
-
-        os.makedirs(_local_path(folder), exist_ok=True)
-        for f in files:
-            src = _local_path(f)
-            st = os.stat(src)
-            dst = os.path.join(_local_path(folder), os.path.basename(src))
-            os.rename(src, dst)
-            os.utime(dst, (st.st_atime, st.st_mtime))
-        return
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for f in files:
-        src = jvm.org.apache.hadoop.fs.Path(f)
-        fs = src.getFileSystem(conf)
-        mtime = fs.getFileStatus(src).getModificationTime()
-        dst = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{src.getName()}")
-        fs.mkdirs(dst.getParent())
-        fs.rename(src, dst)
-        fs.setTimes(dst, mtime, -1)
-
-
-def read_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed topic as a stream, one span per micro-batch, heartbeats removed.
+    messages: DataFrame, folder: str, span_seconds: int = DAY, files_per_span: int = FILES_PER_SPAN, since=None, before=None
+) -> None:
+    """Add the messages that arrived in [``since``, ``before``) to the landed topic.
 
-    Columns: the four message columns plus ``end_of_input`` (true only for the marker).
+    Both are instants at which a span begins, or None for no limit.
     """
-    df = spark.readStream.schema(LANDED).option("maxFilesPerTrigger", 1).parquet(folder)
-    return df.where(F.col("kind") != F.lit(HEARTBEAT)).select(
-        "topic_partition", "msg_offset", "broker_time", "value", (F.col("kind") == F.lit(END)).alias("end_of_input")
-    )
+    from txnwatch.functions.time import ts_lit
+
+    if since is not None:
+        messages = messages.where(F.col("broker_time") >= ts_lit(since))
+    if before is not None:
+        messages = messages.where(F.col("broker_time") < ts_lit(before))
+    span = F.floor(F.unix_micros("broker_time") / F.lit(span_seconds * 1_000_000)).alias("span")
+    file = F.pmod(F.xxhash64("topic_partition", "msg_offset"), F.lit(files_per_span)).cast("int").alias("file")
+    columns = schemas.MESSAGES.fieldNames()
+    # A row without a message, for every file of a span, so that none is missing.
+    every = F.explode(F.sequence(F.lit(0), F.lit(files_per_span - 1))).alias("file")
+    nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.MESSAGES.fields]
+    beats = messages.select(span).distinct().select(*nothing, "span", every)
+    rows = messages.select(*columns, span, file).unionByName(beats)
+    rows.repartition("span", "file").write.mode("append").partitionBy("span", "file").parquet(folder)
+    _date_files(messages.sparkSession, folder, span_seconds)
+
+
+def _date_files(spark: SparkSession, folder: str, span_seconds: int) -> None:
+    """Give every landed file the end of its span as modification time."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for found in fs.globStatus(path(f"{folder}/span=*/file=*/part-*")):
+        span = int(found.getPath().getParent().getParent().getName().split("=")[1])
+        fs.setTimes(found.getPath(), (span + 1) * span_seconds * 1000, -1)
+
+
+def read_stream(spark: SparkSession, folder: str, files_per_span: int = FILES_PER_SPAN) -> DataFrame:
+    """The landed topic as a stream of messages, one span per micro-batch."""
+    reader = spark.readStream.schema(LANDED).option("maxFilesPerTrigger", files_per_span).option("maxFileAge", "36500d")
+    return reader.parquet(folder).where(F.col(POSITION[1]).isNotNull()).select(*schemas.MESSAGES.fieldNames())

@@ -1,90 +1,50 @@
-"""Exactly-once micro-batch sinks.
+"""Sinks that hold every micro-batch once.
 
-Each micro-batch writes to its own ``batch_id=<n>`` folder. A batch that is
-run again after a failure finds its folder committed (``_SUCCESS``) and writes
-nothing, or finds an unfinished attempt and replaces it; either way every row
-lands once. Empty batches write nothing, so an idle stream costs one small
-check per batch.
+A micro-batch is written to a folder of its own, which gets its final name only when it is
+complete. A micro-batch that runs again after a stop finds its folder and writes nothing;
+what an unfinished attempt left behind is never read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from txnwatch.operators.rules import check_alert_rows
 from txnwatch.sources.tables import path_exists
 
-ACCEPTED = "accepted"
-REJECTED = "rejected"
+
+def batch_folder(path: str, batch_id: int) -> str:
+    return f"{path.rstrip('/')}/batch_id={batch_id}"
 
 
 def committed(spark: SparkSession, path: str, batch_id: int) -> bool:
-    return path_exists(spark, f"{path.rstrip('/')}/batch_id={batch_id}/_SUCCESS")
+    return path_exists(spark, batch_folder(path, batch_id))
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch's rows once (callers persist ``df`` if it is costly)."""
-    if committed(df.sparkSession, path, batch_id) or df.isEmpty():
+    """Write one micro-batch's rows, unless they are there already."""
+    spark = df.sparkSession
+    if committed(spark, path, batch_id):
         return
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
-
-
-def read_batches(spark: SparkSession, path: str, schema, where=None) -> DataFrame:
-    """Everything committed to a micro-batch sink, without the batch column."""
-    names = [f.name for f in schema.fields]
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    df = spark.read.option("basePath", path).parquet(path)
-    if where is not None:
-        df = df.where(where)
-    return df.select(*names)
-
-
-def to_folder(path: str) -> Callable[[DataFrame, int], None]:
-    def sink(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, path, batch_id)
-
-    return sink
-
-
-def to_alert_sink(path: str) -> Callable[[DataFrame, int], None]:
-    """Check alert rows against the sink rules and write them in one pass:
-    passing rows under ``outcome=accepted`` (the alert table), failing rows
-    under ``outcome=rejected`` with their ``reject_column`` (the rejects table)."""
+    attempt = f"{path.rstrip('/')}/_attempt-{uuid.uuid4().hex}"
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    rows.write.partitionBy(*partition_by).parquet(attempt)
+    name = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    name(attempt).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(name(attempt), name(batch_folder(path, batch_id)))
 
-    def sink(df: DataFrame, batch_id: int) -> None:
-        if committed(df.sparkSession, path, batch_id):
-            return
-        rows = df.persist()
-        checked = check_alert_rows(rows).withColumn(
-            "outcome", F.when(F.col("reject_column").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
-        )
-        write_batch(checked, path, batch_id, partition_by=("outcome",))
-        rows.unpersist()
 
-    return sink
+def batches(spark: SparkSession, path: str) -> list[int]:
+    """The micro-batches that a sink holds, in order."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    return sorted(int(n.split("=")[1]) for n in names if n.startswith("batch_id="))
 
 
-def read_alert_sink(spark: SparkSession, path: str) -> DataFrame:
-    from txnwatch import schemas
-
-    return read_batches(spark, path, schemas.ALERTS, F.col("outcome") == ACCEPTED)
-
-
-def read_alert_rejects(spark: SparkSession, path: str) -> DataFrame:
-    from txnwatch import schemas
-    from pyspark.sql import types as T
-
-    schema = T.StructType(schemas.ALERTS.fields + [T.StructField("reject_column", T.StringType())])
-    return read_batches(spark, path, schema, F.col("outcome") == REJECTED)
-
-
-def distinct_positions(df: DataFrame) -> DataFrame:
-    return df.dropDuplicates(["topic_partition", "msg_offset"])
-
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows of a sink; none where nothing was written yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.IntegerType())])).parquet(path).drop("batch_id")
