@@ -44,6 +44,8 @@ TRANSACTIONS = T.StructType(
     ]
 )
 
+TXN_IDS = T.StructType(TRANSACTIONS.fields[:1])
+
 # Warehouse rows: transactions plus the Hive partition columns.
 VALIDATED = T.StructType(
     TRANSACTIONS.fields

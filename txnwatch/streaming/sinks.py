@@ -43,8 +43,9 @@ def batches(spark: SparkSession, path: str) -> list[int]:
     return sorted(int(n.split("=")[1]) for n in names if n.startswith("batch_id="))
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All rows of a sink; none where nothing was written yet."""
+def read_batches(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """All rows of a sink, or of its micro-batches ``before`` one; none where nothing was written yet."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.IntegerType())])).parquet(path).drop("batch_id")
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.IntegerType())])).parquet(path)
+    return (rows if before is None else rows.where(rows["batch_id"] < before)).drop("batch_id")
