@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tests.stream_cases import stream_messages
 from txnwatch import schemas
-from txnwatch.plans import streams
+from txnwatch.plans import common, streams
+from txnwatch.session import run_dir
+from txnwatch.streaming import outputs, replay
 
 
 @pytest.fixture(scope="module")
@@ -45,43 +47,48 @@ def ids(df) -> list:
 SPAN = 600  # one made-up batch per micro-batch
 
 
-def test_ingest_and_unbounded_dedupe(spark, topic_dir):
-    assert ids(streams.stream_ingest(spark, topic_dir, SPAN)) == ["a", "a", "b", "c", "d", "e", "f"]
-    assert ids(streams.stream_dedupe_unbounded(spark, topic_dir, SPAN)) == ["a", "b", "c", "d", "e", "f"]
+@pytest.fixture(scope="module")
+def sinks_of_one_run(spark, topic_dir):
+    """Every output, filled by one reading of the topic."""
+    folder = run_dir(spark, "all-outputs")
+    wanted = (
+        *streams.MONITORED, outputs.REJECTS, outputs.HIGH_SPEND_ALERTS, outputs.MICRO_BATCH_ALERTS,
+        outputs.TRAVEL_INTERVAL_ALERTS, outputs.WAREHOUSE_ALL_FRAUD,
+    )
+    replay.land(common.messages(spark, topic_dir), f"{folder}/topic", SPAN)
+    streams.run_stream(spark, folder, *wanted)
+    outputs.finish(spark, folder, wanted)
+    return folder
+
 
+def test_every_output(spark, sinks_of_one_run):
+    read = lambda output: outputs.read_output(spark, sinks_of_one_run, output)
+    assert ids(read(outputs.TRANSACTIONS)) == ["a", "a", "b", "c", "d", "e", "f"]
+    assert ids(read(outputs.WAREHOUSE)) == ["a", "a", "b", "c", "d", "e", "f"]
+    assert ids(read(outputs.WAREHOUSE_ALL_FRAUD)) == ["a", "c", "d", "e", "f"]
+    assert ids(read(outputs.LATE_ROWS)) == ["late"]
+    assert ids(read(outputs.ALERTS)) == ids(read(outputs.TRAVEL_INTERVAL_ALERTS)) == ["a", "b"]
+    assert read(outputs.MICRO_BATCH_ALERTS).count() == read(outputs.HIGH_SPEND_ALERTS).count() == 0
+    assert sorted((r.msg_offset, r.reason) for r in read(outputs.REJECTS).collect()) == [(0, "not_json"), (1, "future_dated")]
+    assert {r.window_start.hour: r.txn_count for r in read(outputs.INGRESS_TOTALS).collect()} == {12: 6, 18: 1}
 
-def test_rejects(spark, topic_dir):
-    got = sorted((r.msg_offset, r.reason) for r in streams.stream_rejects(spark, topic_dir, SPAN).collect())
-    assert got == [(0, "not_json"), (1, "future_dated")]
 
+def test_control_figures(spark, sinks_of_one_run):
+    got = {r.window_start.hour: tuple(r)[2:] for r in streams.control_figures(spark, sinks_of_one_run).collect()}
+    assert got == {12: (6, 60, 6, 60, 0, 2, 1), 18: (1, 10, 1, 10, 0, 0, 0)}
 
-def test_resumed_run_equals_uninterrupted_run(spark, topic_dir):
-    resumed = streams.stream_resume(spark, topic_dir, SPAN, stop="2026-01-31T00:10:00Z")
-    whole = streams.stream_alerts(spark, topic_dir, SPAN)
 
+def test_resumed_run_equals_uninterrupted_run(spark, topic_dir, sinks_of_one_run):
     def key(df):
         return sorted((r.txn_id, r.event_time, r.fraud_type) for r in df.collect())
 
-    assert key(resumed) == key(whole) == key(whole.dropDuplicates(["txn_id", "event_time", "fraud_type"]))
-    assert ids(whole) == ["a", "b"]
+    whole = outputs.read_output(spark, sinks_of_one_run, outputs.ALERTS)
+    assert key(streams.stream_resume(spark, topic_dir, SPAN, stop="2026-01-31T00:10:00Z")) == key(whole)
 
 
-def test_travel_rules_across_and_within_micro_batches(spark, topic_dir):
-    assert ids(streams.stream_travel_interval(spark, topic_dir, SPAN)) == ["a", "b"]
-    assert streams.stream_alerts_micro_batch(spark, topic_dir, SPAN).count() == 0
-
-
-def test_monitor_fills_all_sinks(spark, topic_dir):
-    got = {r.window_start.hour: tuple(r)[2:] for r in streams.stream_monitor(spark, topic_dir, SPAN).collect()}
-    assert got == {12: (6, 60, 6, 60, 0, 2, 1), 18: (1, 10, 1, 10, 0, 0, 0)}
-
-
-def test_late_rows_job(spark, topic_dir):
-    assert ids(streams.stream_late_rows(spark, topic_dir, SPAN)) == ["late"]
+def test_unbounded_dedupe(spark, topic_dir):
+    assert ids(streams.stream_dedupe_unbounded(spark, topic_dir, SPAN)) == ["a", "b", "c", "d", "e", "f"]
 
 
-def test_totals_and_warehouses(spark, topic_dir):
-    totals = {r.window_start.hour: r.txn_count for r in streams.stream_ingress_totals(spark, topic_dir, SPAN).collect()}
-    assert totals == {12: 6, 18: 1}
-    assert ids(streams.stream_warehouse(spark, topic_dir, SPAN)) == ["a", "a", "b", "c", "d", "e", "f"]
-    assert ids(streams.stream_warehouse_all_fraud(spark, topic_dir, SPAN)) == ["a", "c", "d", "e", "f"]
+def test_monitor_job(spark, topic_dir):
+    assert sum(r.txn_count for r in streams.stream_monitor(spark, topic_dir).collect()) == 7

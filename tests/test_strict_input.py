@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import pytest
 
-from txnwatch.operators import alert_table, ingest, warehouse
+from txnwatch.operators import alert_table, ingest, metrics, warehouse
 from txnwatch.sources.warehouse import read_warehouse, write_warehouse
 
 WHEN = datetime(2026, 3, 1, 5, 10, tzinfo=timezone.utc)
@@ -20,7 +20,15 @@ HEAD = '{"txn_id": "a", "event_time": "2026-03-01T05:10:00Z", "amount": '
 @pytest.mark.parametrize(
     ("value", "accepted", "amount"),
     [
-        (f'{HEAD}"NaN"}}'.encode(), True, None),
+        (f'{HEAD}"NaN"}}'.encode(), True, float("nan")),
+        (f'{HEAD}"12.5"}}'.encode(), True, None),
+        (f'{HEAD}true}}'.encode(), True, None),
+        (f'{HEAD}{{"x": 1}}}}'.encode(), True, None),
+        (f'{HEAD}1e21, "memo": {{"a": "}} {{"}}}}'.encode(), True, 1e21),
+        (HEAD.replace('"', "'").encode() + b"1}", False, None),
+        (f"[{HEAD}1}}]".encode(), False, None),
+        (f"{HEAD}1}},{HEAD}1}}".encode(), False, None),
+        (b"", False, None),
         (f'{HEAD}"Infinity"}}'.encode(), True, None),
         (f"{HEAD}NaN}}".encode(), True, float("nan")),
         (f"{HEAD}12.5}}  ".encode(), True, 12.5),
@@ -108,3 +116,20 @@ def test_json_lines_follow_the_rules_of_the_topic(spark, tmp_path):
     (folder / "part-0.txt").write_text("\n".join([line % "a", f"[{line % 'b'}]", line % "c" + " tail"]))
     rows = decode(read_lines(spark, str(tmp_path)), keep=("file",)).where("event_time is not null").collect()
     assert [(r.txn_id, r.file) for r in rows] == [("a", "2026030100-000")]
+
+
+@pytest.mark.parametrize(("amounts", "total", "reason"), [((1e21, 5.0), None, "total_too_large"), ((1e17, 1e17), None, "total_too_large"), ((1e31, 5.0), 5, "amount_too_large"), ((1.0, float("nan")), 1, None)])
+def test_large_amounts_are_reported(spark, amounts, total, reason):
+    """No amount stops the totals, and none goes missing without a word."""
+    tx = spark.createDataFrame([stored_row(str(i), WHEN, a) for i, a in enumerate(amounts)], STORED)
+    row = metrics.ingress_totals(tx, WHEN).first()
+    assert (row.total_amount, row.txn_count) == (total, 2)
+    assert [r.reason for r in metrics.oversized_totals(tx).collect()] == ([reason] if reason else [])
+
+
+def test_range_scan_finds_rows_filed_under_a_neighbouring_date(spark):
+    late = datetime(2026, 3, 1, 23, 30, tzinfo=timezone.utc)
+    filed = ("a", "u", late, "food", 1.0, "DE", "Ulm", "2026-03-02", 1)
+    rows = spark.createDataFrame([filed], STORED)
+    assert warehouse.in_time_range(rows, "2026-03-01T18:00:00Z", "2026-03-02T00:00:00Z").count() == 1
+    assert warehouse.in_time_range(rows, "2026-03-01T12:00:00Z", "2026-03-01T18:00:00Z").count() == 0

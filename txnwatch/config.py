@@ -21,7 +21,7 @@ CATEGORY_LOOKBACK_SECONDS = 24 * 3600
 # Sink table rules: money is stored as NUMERIC(18,2).
 MONEY_TYPE = "decimal(18,2)"
 # Sums are carried with 8 decimals so totals do not depend on partitioning.
-EXACT_SUM_TYPE = "decimal(28,8)"
+EXACT_SUM_TYPE = "decimal(30,8)"
 
 FRAUD_TYPES = ("HIGH_SPEND", "IMPOSSIBLE_TRAVEL")
 HIGH_SPEND = "HIGH_SPEND"

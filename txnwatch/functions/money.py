@@ -1,6 +1,6 @@
 """Money: exact sums and half-up rounding to cents.
 
-Amounts travel as unrounded doubles. Sums are carried as decimal(28,8) so a
+Amounts travel as unrounded doubles. Sums are carried as decimal(30,8) so a
 total does not depend on how rows were partitioned, and they are rounded half
 away from zero only at the end. Casting a double to a decimal rounds its
 shortest decimal text half up, so 2.675 becomes 2.68; NaN and infinities have
@@ -20,12 +20,12 @@ def _col(c: Column | str) -> Column:
 
 
 def exact_amount(amount: Column | str) -> Column:
-    """The amount taken to 8 decimals; null for null, NaN or infinity."""
+    """The amount taken to 8 decimals; null for null, NaN, infinity or from 1e22 on."""
     return _col(amount).try_cast(config.EXACT_SUM_TYPE)
 
 
 def to_cents(amount: Column | str) -> Column:
-    """Amount as stored in a sink table: decimal(18,2), half up; null if it does not fit."""
+    """Amount or total as stored in a sink table: decimal(18,2), half up; null if it does not fit."""
     return _col(amount).try_cast(config.MONEY_TYPE)
 
 

@@ -27,45 +27,48 @@ ARRIVAL_ORDER = ("broker_time", "topic_partition", "msg_offset")
 TX = config.TX_COLUMNS
 
 
-def is_one_value(raw: str) -> F.Column:
-    """Whether the text is one JSON value with nothing after it.
+JSON_SPACE = " \t\r\n"
 
-    As first of two elements the value must leave the array whole. Bare NaN and
-    Infinity, which that test does not know, are read as numbers.
+
+def is_one_object(raw: F.Column) -> F.Column:
+    """Whether a text begins as a JSON object and has nothing after it.
+
+    If the first closing brace is also the last sign, nothing can follow. Other texts are
+    parsed as first of two elements, and the value must leave that array whole. Bare NaN and
+    Infinity, which the array's reader does not know, are read as numbers.
     """
+    text = F.trim(raw, F.lit(JSON_SPACE))
     plain = F.regexp_replace(raw, r":\s*[+-]?(NaN|Infinity|INF)", ":0")
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), plain, F.lit(",0]"))) == 2, F.lit(False))
+    whole = F.json_array_length(F.concat(F.lit("["), plain, F.lit(",0]"))) == 2
+    return text.startswith("{") & F.when(F.instr(text, "}") == F.length(text), True).otherwise(F.coalesce(whole, F.lit(False)))
 
 
 def decode(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode each message: position columns, ``raw`` text, ``is_object``,
     ``event_time_text``, ``event_time`` and the six other payload fields.
 
-    ``from_json`` ignores extra keys, decodes escapes, keeps strings exactly
-    and reads a missing, null, quoted or non-numeric amount as null (a bare
-    NaN token stays NaN). A record that fits the schema only partly (a quoted
-    amount) keeps its other fields; values that are not JSON objects (arrays,
-    scalars, truncated or empty text) are recognised by the corrupt-record
-    field together with ``json_object_keys``. Values that are not valid UTF-8, or
-    go on after the object, are no JSON objects either.
+    ``from_json`` ignores extra keys, decodes escapes and keeps strings exactly. The amount is
+    read with its JSON type: a number counts, and so does NaN, bare or quoted; any other text
+    is null. Values that are not valid UTF-8, not JSON, no objects, or go on after the object
+    are no JSON objects; text in single quotes is not JSON.
     """
     raw = F.col("value").cast("string")
-    payload = F.from_json(raw, schemas.PAYLOAD_WITH_CORRUPT, {"columnNameOfCorruptRecord": schemas.CORRUPT_FIELD})
+    strict = {"columnNameOfCorruptRecord": schemas.CORRUPT_FIELD, "allowSingleQuotes": "false"}
+    payload = F.from_json(raw, schemas.WIRE_PAYLOAD, strict)
     # The parse sits in a one-row generator: the optimizer cannot push a later
     # filter on the parsed fields beneath it, which would parse each value twice.
-    parsed = F.inline(F.array(F.struct(raw.alias("raw"), payload.alias("p"))))
+    whole = F.is_valid_utf8(raw) & is_one_object(raw)
+    parsed = F.inline(F.array(F.struct(raw.alias("raw"), payload.alias("p"), whole.alias("whole"))))
     df = messages.select(*POSITION, *keep, parsed)
-    corrupt = F.col("p").getField(schemas.CORRUPT_FIELD)
-    is_object = F.col("p").isNotNull() & (corrupt.isNull() | F.json_object_keys("raw").isNotNull())
-    is_object = is_object & F.is_valid_utf8("raw") & is_one_value("raw")
-    df = df.withColumn("is_object", F.coalesce(is_object, F.lit(False)))
+    is_object = F.coalesce(F.col("whole") & F.col("p").isNotNull() & F.col("p").getField(schemas.CORRUPT_FIELD).isNull(), F.lit(False))
+    df = df.withColumn("is_object", is_object)
 
     def field(name: str):
         return F.when(F.col("is_object"), F.col("p").getField(name))
 
-    # The reader takes a quoted "NaN" or "Infinity" for a number; other quoted amounts are null.
     amount = field("amount")
-    quoted = (F.isnan(amount) | (F.abs(amount) == float("inf"))) & F.col("raw").rlike(r'"amount"\s*:\s*"')
+    number = F.try_variant_get(amount, "$", "double")
+    other = F.schema_of_variant(amount).isin("STRING", "BOOLEAN")
 
     return df.select(
         *POSITION,
@@ -77,7 +80,7 @@ def decode(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         field("txn_id").alias("txn_id"),
         field("user_id").alias("user_id"),
         field("merchant_category").alias("merchant_category"),
-        F.when(~F.coalesce(quoted, F.lit(False)), amount).alias("amount"),
+        F.when(~other | F.isnan(number), number).alias("amount"),
         field("country").alias("country"),
         field("city").alias("city"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnwatch import config
-from txnwatch.functions.money import exact_amount, round_half_up
+from txnwatch.functions.money import exact_amount, to_cents
 from txnwatch.functions.time import bucket_start, ts_lit, utc
 
 MICROS = 1_000_000
@@ -21,7 +21,8 @@ def ingress_totals(tx: DataFrame, updated_at, window_seconds: int = config.METRI
     """Amount total and row count per bucket with rows, fraud included.
 
     Null amounts count as rows but add nothing, as do NaN and infinities. The
-    sum is exact (8 decimals) and rounded half up to cents.
+    sum is exact (8 decimals) and rounded half up to cents. A total that the sink's money
+    type cannot hold is null; ``oversized_totals`` reports such buckets.
     """
     return (
         tx.withColumn("window_start", bucket_start("event_time", window_seconds))
@@ -30,13 +31,24 @@ def ingress_totals(tx: DataFrame, updated_at, window_seconds: int = config.METRI
         .select(
             "window_start",
             _end("window_start", window_seconds).alias("window_end"),
-            round_half_up(F.coalesce(F.col("total"), F.lit(0))).cast(config.MONEY_TYPE).alias("total_amount"),
+            to_cents(F.coalesce(F.col("total"), F.lit(0))).alias("total_amount"),
             F.col("txn_count").cast("bigint").alias("txn_count"),
             ts_lit(updated_at).alias("updated_at"),
         )
     )
 
 
+def oversized_totals(tx: DataFrame, window_seconds: int = config.METRICS_WINDOW_SECONDS) -> DataFrame:
+    """Buckets whose total does not fit the totals log, with the exact total, and rows whose
+    amount is too large for any total, each with the reason."""
+    large = F.when(F.col("amount").isNotNull() & ~F.isnan("amount") & exact_amount("amount").isNull(), F.lit(1))
+    sums = tx.groupBy(bucket_start("event_time", window_seconds).alias("window_start")).agg(
+        F.sum(exact_amount("amount")).alias("exact_total"), F.count(large).alias("amounts_left_out")
+    )
+    reason = F.when(F.col("amounts_left_out") > 0, "amount_too_large").when(F.col("exact_total").isNotNull() & to_cents("exact_total").isNull(), "total_too_large")
+    return sums.withColumn("reason", reason).where("reason is not null")
+
+
 def latest_bucket_totals(log: DataFrame) -> DataFrame:
     """Current value of each bucket: the newest row (updated_at, then metric_id).
 

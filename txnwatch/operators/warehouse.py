@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,14 +40,15 @@ def validated(
 def in_time_range(rows: DataFrame, start, end) -> DataFrame:
     """Rows with start <= event_time < end, pruning date partitions first.
 
-    The date predicate is implied by the time range and lets the scan skip
-    partition folders (or row groups, for a flat file) before any row is read.
+    The date predicate lets the scan skip partition folders (or row groups, for a
+    flat file) before any row is read. It takes in one more day on either side, as
+    a row may be filed under the date of its writer's time zone.
     """
     from txnwatch.functions.time import utc
 
     s, e = utc(start), utc(end)
-    first_day = s.strftime("%Y-%m-%d")
-    last_day = e.strftime("%Y-%m-%d")
+    first_day = (s - timedelta(days=1)).strftime("%Y-%m-%d")
+    last_day = (e + timedelta(days=1)).strftime("%Y-%m-%d")
     return rows.where(
         (F.col("date") >= F.lit(first_day))
         & (F.col("date") <= F.lit(last_day))

@@ -37,9 +37,14 @@ def validated_all_fraud(spark: SparkSession, data_dir: str, out_dir: str | None
 def ingress_totals(
     spark: SparkSession, data_dir: str, updated_at: str = DEFAULT_DETECTED_AT, out_dir: str | None = None
 ) -> DataFrame:
-    """Amount total and count per 6-hour bucket, appended to the totals sink."""
+    """Amount total and count per 6-hour bucket, appended to the totals sink.
+
+    Buckets with amounts or a total too large for it are written to ``total_rejects`` as well.
+    """
     out = out_dir or run_dir(spark, "ingress-totals")
-    append_parquet(metrics.ingress_totals(common.tx(spark, data_dir), updated_at), f"{out}/bucket_totals")
+    tx = common.tx(spark, data_dir)
+    append_parquet(metrics.ingress_totals(tx, updated_at), f"{out}/bucket_totals")
+    append_parquet(metrics.oversized_totals(tx), f"{out}/total_rejects")
     return spark.read.schema(schemas.BUCKET_TOTALS).parquet(f"{out}/bucket_totals")
 
 

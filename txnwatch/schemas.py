@@ -19,8 +19,11 @@ PAYLOAD = T.StructType(
 
 CORRUPT_FIELD = "_corrupt_record"
 
-# PAYLOAD plus the field from_json fills when a record does not fit the schema.
-PAYLOAD_WITH_CORRUPT = T.StructType(PAYLOAD.fields + [T.StructField(CORRUPT_FIELD, T.StringType())])
+# How a payload is read: the amount with its JSON type, and the text of a record that is no JSON.
+WIRE_PAYLOAD = T.StructType(
+    [T.StructField(f.name, T.VariantType() if f.name == "amount" else f.dataType) for f in PAYLOAD.fields]
+    + [T.StructField(CORRUPT_FIELD, T.StringType())]
+)
 
 # Raw topic as a consumer sees it (stored topic or Kafka source, renamed).
 MESSAGES = T.StructType(

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from txnwatch import config, schemas
-from txnwatch.functions.money import exact_amount, round_half_up
+from txnwatch.functions.money import exact_amount, to_cents
 from txnwatch.functions.time import bucket_start
 from txnwatch.operators import rules
 from txnwatch.operators import warehouse as wh
@@ -135,7 +135,7 @@ def _totals(batch: Batch, carried: DataFrame):
     totals = sums.where(closed).select(
         "window_start",
         _later("window_start", width).alias("window_end"),
-        round_half_up(F.coalesce("total", F.lit(0))).cast(config.MONEY_TYPE).alias("total_amount"),
+        to_cents(F.coalesce("total", F.lit(0))).alias("total_amount"),
         "txn_count",
         F.current_timestamp().alias("updated_at"),
     )
