@@ -29,8 +29,8 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str
     if committed(spark, path, batch_id):
         return
     attempt = f"{path.rstrip('/')}/_attempt-{uuid.uuid4().hex}"
-    rows = df.hint("rebalance", *partition_by) if partition_by else df
-    rows.write.partitionBy(*partition_by).parquet(attempt)
+    # Few files of good size, however many shuffle partitions the session has.
+    df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(attempt)
     name = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     name(attempt).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(name(attempt), name(batch_folder(path, batch_id)))
 
