@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import numpy as np
@@ -35,7 +36,7 @@ def test_order_of_suffixes():
     parts = [b"banana", b"ananas", b"", b"a" * 9, "né".encode()]
     data = np.frombuffer(b"\0".join(parts) + b"\0", np.uint8)
     offsets = np.concatenate([[0], np.cumsum([len(p) + 1 for p in parts])])
-    got = suffix_order(data, offsets).tolist()
+    got = suffix_order(data, offsets, 100)[0].tolist()
     text = bytes(data)
     want = sorted(range(len(data)), key=lambda p: (text[p : text.index(b"\0", p)], np.searchsorted(offsets, p, side="right")))
     assert got == want
@@ -62,3 +63,28 @@ def test_odd_documents(spark, odd_docs, monkeypatch):
         monkeypatch.setattr(substring_repeats, name, value)
     assert found(docs) == want
     assert without_repeated_bytes(docs.limit(0)).count() == 0
+
+
+def test_suffix_order_and_common_prefixes():
+    pick = random.Random(8)
+    contents = [bytes(pick.choice(b"ab") for _ in range(pick.randrange(1, 40))) for _ in range(60)] + [b"ab" * 90, b"ab" * 90]
+    data = np.frombuffer(b"\0".join(contents) + b"\0", np.uint8)
+    offsets = np.concatenate([[0], np.cumsum([len(c) + 1 for c in contents])])
+    order, shared = suffix_order(data, offsets, 100)
+    owner = np.searchsorted(offsets, order, side="right")
+    suffixes = [data[a : offsets[o] - 1].tobytes() for a, o in zip(order, owner)]
+    assert suffixes == sorted(suffixes) and len(set(order.tolist())) == len(data)
+    assert shared.tolist() == [0] + [min(100, len(os.path.commonprefix(pair))) for pair in zip(suffixes, suffixes[1:])]
+
+
+def test_repeats_come_from_the_order(monkeypatch):
+    """Windows are matched by their common prefixes in the order alone, so none is found without it."""
+    text = bytes(range(40, 120)) * 2
+    contents = [text[:120], b"x" + text[:120], text[:119] + b"y"]
+    rows = np.zeros(3, substring_repeats.SEGMENT)
+    rows["doc"], rows["count"] = [1, 2, 3], [len(c) - 99 for c in contents]
+    found = substring_repeats.sorted_repeats(rows, contents, 100)
+    assert sorted(zip(found["doc"].tolist(), found["start"].tolist())) == [(2, i + 1) for i in range(21)] + [(3, i) for i in range(20)]
+    sort = substring_repeats.suffix_order
+    monkeypatch.setattr(substring_repeats, "suffix_order", lambda *args: (sort(*args)[0], np.zeros(len(args[0]), np.uint8)))
+    assert len(substring_repeats.sorted_repeats(rows, contents, 100)) == 0

@@ -5,9 +5,9 @@ first fall into short segments that can only repeat each other's strings when th
 share a key: the smallest k-gram hash of every window. Equal segments are settled by
 their hash. Only different segments under one key are sorted, many at a time: each
 round puts one more symbol in front of every segment and derives the new order of
-all suffixes from the last one by a sequential pass over the transform, from the
-last column to the first. Neighbours in the final order that share a whole window
-are repeats.
+all suffixes, and the common prefix of each with the one before, from those of the last
+round by a sequential pass over the transform, from the last column to the first.
+Neighbours in the final order whose common prefix is a whole window are repeats.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ HELD, SORTED = 1_000_000, 250
 HELD_BYTES = 1 << 24
 SEGMENT = np.dtype([("key", "<u8"), ("hash", "<u8"), ("doc", "<i8"), ("start", "<i8"), ("count", "<i4"), ("inner", "<i4")])
 RANGES = "doc long, start long, end long"
+#: The whole part of the logarithm to base 2 of every small number.
+LEVEL = np.frexp(np.arange(1 << 17))[1] - 1
 
 
 def segments(texts: pa.Array, ids: np.ndarray, length: int) -> np.ndarray:
@@ -144,13 +146,28 @@ def _settle(table: pa.Table) -> pa.Table:
     return pa.table({"what": what, "key": every["key"].view(np.int64), "doc": every["doc"], "start": every["start"], "count": every["count"]})
 
 
-def suffix_order(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Places of all suffixes of all segments, in the order of their bytes.
+def least_between(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The least of ``values[low + 1 : high + 1]`` for each pair, from least values of doubling spans."""
+    gap = high - low
+    spans = [values]  # the k-th holds the least of 2**k values from each place on
+    for k in range(int(gap.max(initial=1)).bit_length() - 1):
+        spans.append(spans[-1].copy())
+        np.minimum(spans[-2][: -(1 << k)], spans[-2][1 << k :], out=spans[-1][: -(1 << k)])
+    level = LEVEL[gap] if len(values) <= len(LEVEL) else np.frexp(gap)[1] - 1
+    every, row = np.concatenate(spans), level * np.int64(len(values)) + 1
+    return np.minimum(every[row + low], every[row + high - (1 << level)])
+
+
+def suffix_order(data: np.ndarray, offsets: np.ndarray, enough: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all suffixes of all segments in the order of their bytes, and how many
+    bytes each shares with the one before, counted up to ``enough`` (at most 255).
 
     A segment's last place holds no byte. Each round puts one more symbol in front of
     the suffixes known so far: read in their order, the symbols before them form the
     Burrows-Wheeler transform, and sorting by symbol alone, ties in order, gives the
-    order of the longer suffixes.
+    order of the longer suffixes. Two neighbours that begin with the same symbol share
+    one byte more than their rests did, which is the least of the common prefixes that
+    lay between those rests in the order before.
     """
     before = np.zeros(len(data), np.uint8)
     before[1:] = data[:-1] + 1  # UTF-8 has no byte 255
@@ -158,31 +175,41 @@ def suffix_order(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     empty = (offsets[1:] - 1).astype(np.int32)
     size = np.diff(offsets)
     whole = np.cumsum(np.bincount(size))  # segments that a round finds complete
-    suffixes = empty
+    suffixes, shared = empty, np.zeros(len(empty), np.uint8)
     for length in range(1, int(size.max())):
         # Symbol 0, before a complete segment, comes first and leads to no suffix.
-        order = np.argsort(before[suffixes], kind="stable")[whole[length] :]
+        symbols = before[suffixes]
+        order = np.argsort(symbols, kind="stable")[whole[length] :]
+        symbols = symbols[order]
+        rest = shared[order]  # right where the rests were neighbours too
+        other = symbols[1:] != symbols[:-1]
+        apart = np.flatnonzero((order[1:] - order[:-1] != 1) & ~other)
+        rest[apart + 1] = least_between(shared, order[apart], order[apart + 1])
+        longer_shared = np.zeros(len(empty) + len(order), np.uint8)
+        longer_shared[len(empty) :] = np.minimum(rest, enough - 1) + 1
+        longer_shared[len(empty) : len(empty) + 1] = 0
+        longer_shared[len(empty) + 1 :][other] = 0
         longer = np.empty(len(empty) + len(order), np.int32)
         longer[: len(empty)] = empty
         np.take(suffixes, order, out=longer[len(empty) :])
         longer[len(empty) :] -= 1
-        suffixes = longer
-    return suffixes
+        suffixes, shared = longer, longer_shared
+    return suffixes, shared
 
 
 def sorted_repeats(rows: np.ndarray, contents: list[bytes], length: int) -> np.ndarray:
     """Windows of the segments that stand earlier in one of them, as segments of one window."""
     data = np.frombuffer(b"\0".join(contents) + b"\0", np.uint8)
     offsets = np.concatenate([[0], np.cumsum([len(c) + 1 for c in contents])])
-    order = suffix_order(data, offsets)
+    order, shared = suffix_order(data, offsets, length)
+    # Neighbours with a common prefix of a whole window begin with equal strings. No
+    # shorter suffix can lie between them.
+    group = np.cumsum(shared < length)
     owner = np.searchsorted(offsets, order, side="right") - 1
     shift = order - offsets[owner]
     whole = shift < rows["count"][owner]
-    order, owner, shift = order[whole], owner[whole], shift[whole]
-    # Neighbours with a common prefix of a whole window are equal strings.
-    prefix = ranges_hashed(data, order, order + length, EXACT_VALUES)
-    group = np.cumsum(np.concatenate([[True], prefix[1:] != prefix[:-1]]))
-    found = np.empty(len(order), SEGMENT)
+    owner, shift, group = owner[whole], shift[whole], group[whole]
+    found = np.empty(len(owner), SEGMENT)
     found["key"], found["hash"], found["count"], found["inner"] = 0, group, 1, 0
     found["doc"], found["start"] = rows["doc"][owner], rows["start"][owner] + shift
     return earliest(found)[1]
