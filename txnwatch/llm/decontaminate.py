@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from txnwatch.llm.textscan import Words, non_alphanumeric, pieces, short_batches, words
 from txnwatch.session import run_dir
@@ -198,7 +199,7 @@ def benchmark_hits(
     short = [n for (n,) in known.where("length > 0").select("length").distinct().collect()]
 
     id_type = docs.schema["id"].dataType
-    arrow_id = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[id_type.simpleString()]
+    arrow_id = to_arrow_type(id_type)
     scan = _scanner(window, gram, sorted(short), passing, arrow_id)
     docs.mapInArrow(scan, SCAN.format(id=id_type.simpleString())).write.parquet(f"{folder}/documents")
     scanned = spark.read.parquet(f"{folder}/documents")

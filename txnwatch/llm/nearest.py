@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors of a block at most, on average; and columns multiplied at once.
-BLOCK_VECTORS, TILE = 32_768, 1024
+#: Vectors of a block at most, on average; queries and candidates multiplied at once; and
+#: pairs computed in double precision at once.
+BLOCK_VECTORS, TILE, PAIRS = 32_768, 1024, 1 << 16
 
 
 def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -39,8 +40,19 @@ def quantised(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def nearest_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> list[tuple]:
     """The k nearest of the block to each query: (query id, vector id, cosine)."""
     query_norm, norm = np.linalg.norm(queries, axis=1), np.linalg.norm(vectors, axis=1)
+    small = quantised(vectors / norm[:, None])
+    found = []
+    for start in range(0, len(query_ids), TILE):
+        tile = slice(start, start + TILE)
+        found += _nearest_to_tile(query_ids[tile], queries[tile], query_norm[tile], ids, vectors, norm, small, k)
+    return found
+
+
+def _nearest_to_tile(
+    query_ids: np.ndarray, queries: np.ndarray, query_norm: np.ndarray, ids: np.ndarray, vectors: np.ndarray, norm: np.ndarray, small: tuple, k: int
+) -> list[tuple]:
     q8, q_scale, q_lost = quantised(queries / query_norm[:, None])
-    c8, c_scale, c_lost = quantised(vectors / norm[:, None])
+    c8, c_scale, c_lost = small
     exact = np.float32 if vectors.shape[1] * 127 * 127 < 1 << 24 else np.float64  # holds every sum of products
     q8 = q8.astype(exact)
     heaps: list[list] = [[] for _ in query_ids]
@@ -54,7 +66,10 @@ def nearest_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray
             sure = np.maximum(sure, np.partition(about - lost, -k, axis=1)[:, -k])
         row, column = np.nonzero((about + lost >= sure[:, None]) & (about > -np.inf))
         column += start
-        scores = np.einsum("ij,ij->i", queries[row], vectors[column]) / (query_norm[row] * norm[column])
+        scores = np.empty(len(row))
+        for at in range(0, len(row), PAIRS):
+            i, j = row[at : at + PAIRS], column[at : at + PAIRS]
+            scores[at : at + PAIRS] = np.einsum("ij,ij->i", queries[i], vectors[j]) / (query_norm[i] * norm[j])
         for i, score, other in zip(row.tolist(), scores.tolist(), ids[column].tolist()):
             heap = heaps[i]
             if len(heap) < k:

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from txnwatch.llm.textscan import EXACT_VALUES, buffer_of, pieces, ranges_hashed, short_batches, white_space, words
 
@@ -80,11 +81,11 @@ class TextEncoder:
     ids are put together again.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, control_as_text: bool = False):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.tokenizer.encode_special_tokens = control_as_text
         self.forget()
 
     def forget(self):
@@ -136,14 +137,14 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=1)
-def text_encoder(path: str) -> TextEncoder:
+def text_encoder(path: str, control_as_text: bool) -> TextEncoder:
     """One encoder per Python worker, so that tasks profit from what others encoded."""
-    return TextEncoder(path)
+    return TextEncoder(path, control_as_text)
 
 
-def _packer(tokenizer_file: str, end_id: int, length: int, id_type: pa.DataType, out: pa.Schema):
+def _packer(tokenizer_file: str, control_as_text: bool, end_id: int, length: int, id_type: pa.DataType, out: pa.Schema):
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer_file)
+        encoder = text_encoder(tokenizer_file, control_as_text)
         sequence = TaskContext.get().partitionId() << 33
         #: The open sequence: its ids so far, and the documents that they come from.
         held: list[tuple] = []
@@ -203,6 +204,7 @@ def packed_sequences(
     text_column: str = "text",
     length: int = 2048,
     end_id: int = 1,
+    control_as_text: bool = False,
 ) -> DataFrame:
     """Every document's token ids, cut into pieces of sequences of ``length`` ids.
 
@@ -213,12 +215,15 @@ def packed_sequences(
     sequence lie without gaps. Sequences are full but for a few at the end of each
     partition, whose lengths are powers of two.
 
+    The string of a control token in a text becomes that token, as in a plain call of
+    the tokenizer; with ``control_as_text`` it is ordinary text.
+
     A null or empty text is one piece with the end id alone. Null ids and repeated
     rows are packed like any others; other columns are not read.
     """
     short_batches(docs.sparkSession)
     id_type = docs.schema[id_column].dataType.simpleString()
-    arrow_id = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[id_type]
+    arrow_id = to_arrow_type(docs.schema[id_column].dataType)
     schema = pa.schema(
         [("id", arrow_id), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())]
     )
@@ -233,6 +238,6 @@ def packed_sequences(
     curve = keyed.mapInArrow(with_key, f"id {id_type}, text string, key long")
     ordered = curve.repartitionByRange("key", F.xxhash64("id")).sortWithinPartitions("key", F.xxhash64("id"))
     return ordered.mapInArrow(
-        _packer(tokenizer_file, end_id, length, arrow_id, schema),
+        _packer(tokenizer_file, control_as_text, end_id, length, arrow_id, schema),
         f"id {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long",
     )
