@@ -23,8 +23,12 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without the passages of 50 words or more that stand earlier."""
-    kept = line_repeats.without_repeated_passages(docs)
+    """The documents without the passages of 50 words or more that stand earlier.
+
+    A document that consists of such passages goes; one that was blank before stays.
+    """
+    kept = line_repeats.without_repeated_passages(docs, removed_column="_removed")
+    kept = kept.where((F.col("_removed") == 0) | F.col("text").rlike(r"\S")).select(docs.columns)
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns) if "n_chars" in docs.columns else kept
 
 
@@ -55,8 +59,11 @@ def without_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token sequences of all documents, neighbours in content side by side."""
-    return packing.packed_sequences(docs, jobs.tokenizer_file()).withColumnRenamed("id", "doc_id")
+    """Token sequences of all documents, neighbours in content side by side.
+
+    Strings of control tokens in a text stay text, so no document can end another.
+    """
+    return packing.packed_sequences(docs, jobs.tokenizer_file(), control_as_text=True).withColumnRenamed("id", "doc_id")
 
 
 STAGES = [
