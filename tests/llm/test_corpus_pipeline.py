@@ -41,3 +41,11 @@ def test_documents_without_an_id_are_judged(spark, corpus_dir):
     docs = spark.createDataFrame([(None, item), (None, text), (None, text), (1, item), (2, text)], "doc_id long, text string")
     left = stages["benchmark decontamination"](spark, docs, corpus_dir)
     assert sorted(map(tuple, left.collect()), key=repr) == sorted([(None, text), (None, text), (2, text)], key=repr)
+
+
+def test_documents_of_repeated_passages_alone_go(spark, corpus_dir):
+    """Made-up documents: a whole copy goes with the line stage, blank ones stay."""
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text), (2, text), (3, ""), (4, None), (5, f"{text}\nmore")], "doc_id long, text string")
+    left = dict(corpus_pipeline.STAGES)["line dedup"](spark, docs, corpus_dir)
+    assert sorted(map(tuple, left.collect())) == [(1, text), (3, ""), (4, None), (5, "more")]
