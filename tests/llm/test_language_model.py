@@ -26,11 +26,11 @@ def base_scores(rows):
     return {i: (len(tokens(x)), sum(seen[t] > 0 for t in tokens(x)), sum(map(one, tokens(x)))) for i, x, _ in rows}, n
 
 
-@pytest.mark.parametrize("common, group", [(1 << 20, 4_000_000), (300, 50_000)])
-def test_stored_documents(spark, corpus_dir, monkeypatch, common, group):
-    """Also with few common words and many groups, as in a large corpus."""
-    monkeypatch.setattr(lm, "COMMON", common)
-    monkeypatch.setattr(lm, "GROUP_TOKENS", group)
+@pytest.mark.parametrize("packed, group", [(8 << 20, 16 << 20), (100_000, 300_000)])
+def test_stored_documents(spark, corpus_dir, monkeypatch, packed, group):
+    """Also with many batches and groups, as in a large corpus."""
+    monkeypatch.setattr(lm, "PACKED_BYTES", packed)
+    monkeypatch.setattr(lm, "GROUP_BYTES", group)
     docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
     got = lm.text_scores(docs, F.col("doc_id") % 10 != 0).collect()
     want, n = base_scores([(r.doc_id, r.text, r.doc_id % 10 != 0) for r in docs.collect()])
@@ -69,6 +69,19 @@ def test_model_is_a_distribution(spark, monkeypatch):
     assert sum(10 ** log_probability("b", word) for word in ["a", "b", "c", "d", None, "unseen"]) == pytest.approx(1)
 
 
+def test_rare_words_before_others_count_by_themselves(spark):
+    """In a corpus of millions of tokens, what followed a word seen three times still says what follows it."""
+    filler = "SELECT id, concat_ws(' ', transform(sequence(1, 1000), i -> concat('w', pmod(hash(id, i), 50)))) AS text FROM range(4000)"
+    taught = "SELECT 10000 + id, concat('rare', id % 20, ' next', id % 20) FROM range(60)"
+    asked = "SELECT 20000 + id, concat('rare', id, ' next', (id + shift) % 20) FROM range(20) CROSS JOIN (VALUES (0), (1)) AS s(shift)"
+    docs = spark.sql(f"{filler} UNION ALL {taught} UNION ALL {asked}")
+    got = lm.text_scores(docs, F.col("id") < 20000, id_column="id").where("id >= 20000").collect()
+    assert len(got) == 40
+    for i in range(20):
+        other, right = sorted(r.score for r in got if r.id == 20000 + i)
+        assert right - other > 1.5
+
+
 def test_weights_follow_the_estimate_that_is_right():
     cell = np.array([5 * lm.STEPS**2, 9 * lm.STEPS**2])
     n = np.array([1000.0, 1000.0])
