@@ -88,3 +88,24 @@ def test_repeats_come_from_the_order(monkeypatch):
     sort = substring_repeats.suffix_order
     monkeypatch.setattr(substring_repeats, "suffix_order", lambda *args: (sort(*args)[0], np.zeros(len(args[0]), np.uint8)))
     assert len(substring_repeats.sorted_repeats(rows, contents, 100)) == 0
+
+
+def test_only_segments_with_partners_are_sorted():
+    """A key in other surroundings is no reason to sort; a whole string in common is, wherever the key stands in it."""
+    pick = random.Random(3)
+    made = lambda n: bytes(pick.choice(b"abcdefgh") for _ in range(n))
+    for left in range(69):
+        key, string = made(32), made(100)
+        string = string[:left] + key + string[left + 32 :]
+        contents = [made(68 - left) + string + b"x", b"y" + string + made(left), made(34) + key + made(40), made(34) + key + made(40)]
+        rows = np.zeros(4, substring_repeats.SEGMENT)
+        data = np.frombuffer(key, np.uint8)
+        rows["key"] = substring_repeats.ranges_hashed(data, np.array([0]), np.array([32]), substring_repeats.EXACT_VALUES)
+        assert substring_repeats.with_partners(rows, contents, 100).tolist() == [0, 1]
+
+
+def test_windows_in_a_row_are_one_range():
+    rows = np.zeros(5, substring_repeats.SEGMENT)
+    rows["doc"], rows["start"], rows["count"] = [2, 1, 1, 1, 1], [3, 2, 1, 5, 0], 1
+    got = substring_repeats.joined(rows)
+    assert list(zip(*(got[c].tolist() for c in ("doc", "start", "count")))) == [(1, 0, 3), (1, 5, 1), (2, 3, 1)]
