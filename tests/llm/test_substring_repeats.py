@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from txnwatch.llm import substring_repeats
 from txnwatch.llm.substring_repeats import suffix_order, without_repeated_bytes
@@ -109,3 +110,16 @@ def test_windows_in_a_row_are_one_range():
     rows["doc"], rows["start"], rows["count"] = [2, 1, 1, 1, 1], [3, 2, 1, 5, 0], 1
     got = substring_repeats.joined(rows)
     assert list(zip(*(got[c].tolist() for c in ("doc", "start", "count")))) == [(1, 0, 3), (1, 5, 1), (2, 3, 1)]
+
+
+def test_windows_settled_in_a_task_are_sent_as_ranges():
+    """Copies of a very common string's surroundings cost a row for each range, not for each of its strings."""
+    pick = random.Random(6)
+    text = "".join(pick.choice("abcdefgh ") for _ in range(400))
+    asked = [{"what": substring_repeats.SPLIT, "key": 1, "start": 0, "count": 301}]
+    docs = pa.RecordBatch.from_pylist([{"id": i, "text": text, "asked": asked} for i in range(20)])
+    sent = pa.Table.from_batches(substring_repeats._fetcher(100, 4)([docs]))
+    rows = np.concatenate([np.frombuffer(r, substring_repeats.SEGMENT) for r in sent.column("rows").to_pylist()])
+    repeats = rows[rows["hash"] == 0]
+    assert sorted(repeats["doc"].tolist()) == list(range(1, 20)) and set(repeats["count"].tolist()) == {301}
+    assert len(rows) == 301 + 19
