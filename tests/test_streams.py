@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from txnwatch import config, schemas
@@ -116,3 +117,11 @@ def test_stop_between_two_outputs(spark, days):
     assert failed and rows.count() == rows.dropDuplicates(["txn_id", "event_time"]).count()
     assert totals.count() == totals.select("window_start").distinct().count()
     assert totals.groupBy().sum("txn_count").first()[0] == rows.count()
+
+
+def test_a_large_span_is_landed_for_many_tasks(spark, sf001, tmp_path):
+    """One task reads a row group, so a file that holds a month must have several."""
+    stored = spark.read.schema(schemas.MESSAGES).parquet(os.path.join(sf001, "txn_messages.parquet"))
+    replay.land(stored, str(tmp_path), 100 * replay.DAY, files_per_span=1)
+    groups = [pq.ParquetFile(f).num_row_groups for f in tmp_path.glob("span=*/file=*/*.parquet")]
+    assert groups and max(groups) > 1

@@ -28,7 +28,7 @@ def run_stream(spark: SparkSession, folder: str, *wanted: outputs.Output, dedupe
 
 def _replayed(spark: SparkSession, data_dir: str, span_seconds: int, *wanted: outputs.Output, dedupe: str = "watermark") -> str:
     folder = run_dir(spark, wanted[0].name)
-    replay.land(common.messages(spark, data_dir), f"{folder}/topic", span_seconds)
+    replay.land(common.messages_to_land(spark, data_dir), f"{folder}/topic", span_seconds)
     run_stream(spark, folder, *wanted, dedupe=dedupe)
     outputs.finish(spark, folder, wanted)
     return folder
@@ -101,7 +101,7 @@ def stream_resume(
     spark: SparkSession, data_dir: str, span_seconds: int = DAY, stop: str = "2026-03-16T00:00:00Z"
 ) -> DataFrame:
     """The alert job stopped at ``stop``, then started again from its checkpoint on the whole topic."""
-    folder, messages = run_dir(spark, "resumed-alerts"), common.messages(spark, data_dir)
+    folder, messages = run_dir(spark, "resumed-alerts"), common.messages_to_land(spark, data_dir)
     replay.land(messages, f"{folder}/topic", span_seconds, before=stop)
     run_stream(spark, folder, outputs.ALERTS)
     replay.land(messages, f"{folder}/topic", span_seconds, since=stop)

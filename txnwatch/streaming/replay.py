@@ -16,8 +16,10 @@ from txnwatch import schemas
 from txnwatch.operators.ingest import POSITION
 
 DAY = 86_400
-#: Files of one span: how many tasks read a micro-batch. More for topics of many GB a span.
+#: Files of one span. How many tasks read a micro-batch depends on their row groups.
 FILES_PER_SPAN = 4
+#: A row group is read by one task, so small ones let all cores decode a large span.
+ROW_GROUP_BYTES = 1 << 20
 
 LANDED = T.StructType(schemas.MESSAGES.fields + [T.StructField("span", T.LongType()), T.StructField("file", T.IntegerType())])
 
@@ -43,7 +45,8 @@ def land(
     nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.MESSAGES.fields]
     beats = messages.select(span).distinct().select(*nothing, "span", every)
     rows = messages.select(*columns, span, file).unionByName(beats)
-    rows.repartition("span", "file").write.mode("append").partitionBy("span", "file").parquet(folder)
+    writer = rows.repartition("span", "file").write.mode("append").option("parquet.block.size", ROW_GROUP_BYTES)
+    writer.partitionBy("span", "file").parquet(folder)
     _date_files(messages.sparkSession, folder, span_seconds)
 
 
@@ -59,4 +62,13 @@ def _date_files(spark: SparkSession, folder: str, span_seconds: int) -> None:
 def read_stream(spark: SparkSession, folder: str, files_per_span: int = FILES_PER_SPAN) -> DataFrame:
     """The landed topic as a stream of messages, one span per micro-batch."""
     reader = spark.readStream.schema(LANDED).option("maxFilesPerTrigger", files_per_span).option("maxFileAge", "36500d")
-    return reader.parquet(folder).where(F.col(POSITION[1]).isNotNull()).select(*schemas.MESSAGES.fieldNames())
+    return _landed_messages(reader.parquet(folder))
+
+
+def read_span(spark: SparkSession, folder: str, span: int) -> DataFrame:
+    """The messages of one span, counted from 1970-01-01. No file of another span is read."""
+    return _landed_messages(spark.read.schema(LANDED).option("basePath", folder).parquet(f"{folder}/span={span}"))
+
+
+def _landed_messages(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col(POSITION[1]).isNotNull()).select(*schemas.MESSAGES.fieldNames())
