@@ -10,6 +10,7 @@ from decimal import Decimal
 
 import pytest
 
+from txnwatch import schemas
 from txnwatch.operators import alert_table, ingest, metrics, warehouse
 from txnwatch.sources.warehouse import read_warehouse, write_warehouse
 
@@ -133,3 +134,14 @@ def test_range_scan_finds_rows_filed_under_a_neighbouring_date(spark):
     rows = spark.createDataFrame([filed], STORED)
     assert warehouse.in_time_range(rows, "2026-03-01T18:00:00Z", "2026-03-02T00:00:00Z").count() == 1
     assert warehouse.in_time_range(rows, "2026-03-01T12:00:00Z", "2026-03-01T18:00:00Z").count() == 0
+
+
+def test_common_amounts_are_read_once_as_plain_numbers(spark):
+    """Reading each amount with its JSON type is slow. Uncommon ones still are read so."""
+    texts = ["5.5", "0", "-0.0", "1e400", "NaN", '"NaN"', '"Infinity"', '"5"', "true", "null", "123456789012345678901234567890"]
+    rows = [(0, i, None, ('{"txn_id":"a","event_time":"2026-03-01","amount":%s}' % t).encode()) for i, t in enumerate(texts)]
+    decoded = ingest.decode(spark.createDataFrame(rows, schemas.MESSAGES))
+    amounts = [str(r.amount) for r in decoded.orderBy("msg_offset").collect()]
+    assert amounts == ["5.5", "0.0", "0.0", "inf", "nan", "nan", "None", "None", "None", "None", "1.2345678901234568e+29"]
+    plan = decoded._jdf.queryExecution().optimizedPlan().toString()
+    assert "amount,DoubleType" in plan.split("from_json(")[1]
