@@ -13,6 +13,7 @@ from txnwatch import config, schemas
 from txnwatch.operators import ingest
 from txnwatch.plans import streams
 from txnwatch.session import run_dir
+from txnwatch.streaming import ingest as ingest_steps
 from txnwatch.streaming import outputs, replay
 
 KEYS = list(config.TX_COLUMNS)
@@ -125,3 +126,11 @@ def test_a_large_span_is_landed_for_many_tasks(spark, sf001, tmp_path):
     replay.land(stored, str(tmp_path), 100 * replay.DAY, files_per_span=1)
     groups = [pq.ParquetFile(f).num_row_groups for f in tmp_path.glob("span=*/file=*/*.parquet")]
     assert groups and max(groups) > 1
+
+
+def test_only_repeated_ids_are_sorted(spark):
+    """Ids made up for the test: one stands twice, null stands twice, one was kept before."""
+    ids = lambda *names: spark.createDataFrame([(n,) for n in names], "txn_id string")
+    once, more = ingest_steps.by_occurrence(ids("a", "b", "b", "c", None, None), ids("c", "d"))
+    assert [r.txn_id for r in once.collect()] == ["a"]
+    assert sorted(str(r.txn_id) for r in more.collect()) == ["None", "None", "b", "b", "c"]

@@ -54,8 +54,26 @@ def with_lateness(rows: DataFrame, seen_micros: int | None, delay_seconds: int =
     return rows.select(*POSITION, *TX, seen.alias("seen")).withColumn("late", F.coalesce(behind, F.lit(False)))
 
 
+def by_occurrence(rows: DataFrame, known: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Rows whose id occurs once, in ``rows`` and ``known`` together, and the others.
+
+    Counting ids is cheap beside sorting whole rows by id, which only repeated ids need.
+    """
+    ids = rows.select("txn_id")
+    ids = ids if known is None else ids.unionByName(known.select("txn_id"))
+    repeated = ids.groupBy("txn_id").count().where("count > 1").select(F.col("txn_id").alias("repeated_id"))
+    same = F.col("txn_id").eqNullSafe(F.col("repeated_id"))
+    return rows.join(repeated, same, "left_anti"), rows.join(repeated, same, "left_semi")
+
+
 def without_repeats(rows: DataFrame, carried: DataFrame, remembered_seconds: int = REMEMBERED_SECONDS) -> DataFrame:
-    """Rows that repeat no kept one: a fold over each id's copies in order of arrival.
+    """Rows that repeat no kept one."""
+    single, several = by_occurrence(rows, carried.where("kept_time is not null"))
+    return single.select(*POSITION, *TX).unionByName(_folded(several, carried, remembered_seconds))
+
+
+def _folded(rows: DataFrame, carried: DataFrame, remembered_seconds: int) -> DataFrame:
+    """Rows that repeat no kept one, by a fold over each id's copies in order of arrival.
 
     Of copies that arrived while the latest event time stood still only the first can be
     kept, so the others go before the fold, combined within each task. A very common id
@@ -85,6 +103,8 @@ def without_repeats(rows: DataFrame, carried: DataFrame, remembered_seconds: int
 def first_of_each_id(rows: DataFrame, known: DataFrame) -> DataFrame:
     """Rows whose id was never kept before; of several in this micro-batch the first to arrive."""
     row = F.struct(*POSITION, *[c for c in TX if c != "txn_id"])
-    first = rows.groupBy("txn_id").agg(F.min_by(row, F.struct(*ARRIVAL_ORDER)).alias("r"))
+    single, several = by_occurrence(rows)
+    first = several.groupBy("txn_id").agg(F.min_by(row, F.struct(*ARRIVAL_ORDER)).alias("r")).select("txn_id", "r.*")
+    first = single.select(*POSITION, *TX).unionByName(first.select(*POSITION, *TX))
     known = known.select(F.col("txn_id").alias("known_id"))
-    return first.join(known, F.col("txn_id").eqNullSafe(F.col("known_id")), "left_anti").select("txn_id", "r.*").select(*POSITION, *TX)
+    return first.join(known, F.col("txn_id").eqNullSafe(F.col("known_id")), "left_anti")

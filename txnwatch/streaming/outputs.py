@@ -32,7 +32,7 @@ from txnwatch.streaming import sinks
 MICROS = 1_000_000
 #: The batch id under which outputs write what only the end of the topic closes.
 LAST = (1 << 31) - 1
-#: Shuffle partitions of a micro-batch. More for topics of many GB a span.
+#: Least shuffle partitions of a micro-batch. More for topics of many GB a span.
 PARTITIONS = 16
 
 
@@ -179,11 +179,12 @@ def _deliver(batch: Batch, folder: str, outputs: Sequence[Output], batch_id: int
         sinks.write_batch(rows, sink_path(folder, output), batch_id, output.partition_by)
 
 
-def start(source: DataFrame, folder: str, outputs: Sequence[Output], dedupe: str = "watermark", trigger: dict | None = None, partitions: int = PARTITIONS) -> StreamingQuery:
+def start(source: DataFrame, folder: str, outputs: Sequence[Output], dedupe: str = "watermark", trigger: dict | None = None, partitions: int | None = None) -> StreamingQuery:
     """Start the stream: messages in order of arrival into all ``outputs`` under ``folder``.
 
     With ``dedupe="unbounded"`` an id is remembered for the life of the stream, else until
-    the latest event time is 30 minutes past it.
+    the latest event time is 30 minutes past it. Shuffles have ``partitions`` partitions, by
+    default two for each core, so that no core waits for a few last tasks.
     """
     ids = _carried_path(folder, "ids")
     delay = config.WATERMARK_DELAY_SECONDS * MICROS
@@ -192,7 +193,7 @@ def start(source: DataFrame, folder: str, outputs: Sequence[Output], dedupe: str
 
     def process(decoded: DataFrame, batch_id: int) -> None:
         spark = decoded.sparkSession  # the stream's own, so its settings concern no other job
-        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.conf.set("spark.sql.shuffle.partitions", partitions or max(PARTITIONS, 2 * spark.sparkContext.defaultParallelism))
         known = _carried(spark, folder, "ids", sti.CARRIED, batch_id) if dedupe == "watermark" else sinks.read_batches(spark, ids, sti.CARRIED)
         # After a start the table knows the latest event time, later on this process does.
         before = latest_seen[batch_id] if batch_id in latest_seen else known.agg(F.max("seen_micros")).first()[0]
